@@ -25,6 +25,7 @@ from tidesheet.operators.profile import distinct_row_counts, null_cells, numeric
 from tidesheet.operators.quality import quality_issues, top_issues as rank_issues
 from tidesheet.operators.quality import quality_summary as summarize_issues
 from tidesheet.sources.sheets import TYPED_ROSTER_SQL, typed_roster, write_typed
+from tidesheet.sources.workspace import workspace_root
 
 ROSTER_MEASURES = ("hours_contributed", "performance_score", "feedback_rating", "events_attended")
 ROSTER_CATEGORICALS = ("gender", "volunteer_status", "department")
@@ -59,10 +60,12 @@ INGEST_ROSTER_SHEET_SQL = TYPED_ROSTER_SQL
 
 
 def working_view(spark: SparkSession, base_dir: str, plan: CleaningPlan = ROSTER_PLAN) -> DataFrame:
-    """The roster after the saved cleaning plan (not written)."""
+    """The roster after the saved cleaning plan, checkpointed so that the
+    jobs reading it several times do not repeat the plan's passes."""
     typed = typed_roster(spark, base_dir)
     validate_plan(typed, plan)
-    return apply_plan(typed, plan)
+    workspace_root(spark)
+    return apply_plan(typed, plan).checkpoint(eager=True)
 
 
 def build_roster_working_view(spark: SparkSession, base_dir: str) -> DataFrame:

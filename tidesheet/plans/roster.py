@@ -284,3 +284,119 @@ FROM (SELECT CAST({c} AS DOUBLE) AS x FROM typed WHERE {c} IS NOT NULL),
 
 
 NUMERIC_COLUMN_STATS_SQL = _sql_numeric_stats()
+
+
+# --- row-level roster jobs ----------------------------------------------------------
+
+def normalize_text_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw roster with full_name in title case, volunteer_status lower case
+    and state upper case; nulls stay null, white space is kept."""
+    from tidesheet.functions import title_case
+    from tidesheet.sources.sheets import read_raw
+
+    raw = read_raw(spark, base_dir, "volunteer_roster")
+    return raw.withColumns({"full_name": title_case(F.col("full_name")),
+                            "volunteer_status": F.lower("volunteer_status"), "state": F.upper("state")})
+
+
+NORMALIZE_TEXT_CASE_SQL = f"""
+SELECT volunteer_id, CASE WHEN full_name IS NULL THEN NULL ELSE {_sql_title('full_name')} END AS full_name,
+  lower(volunteer_status) AS volunteer_status, upper(state) AS state FROM volunteer_roster
+"""
+
+IMPUTE_RULES = (
+    MissingRule("volunteer_status", "drop"),
+    MissingRule("hours_contributed", "median"),
+    MissingRule("performance_score", "mean"),
+    MissingRule("feedback_rating", "zero"),
+    MissingRule("events_attended", "mode"),
+    MissingRule("city", "custom", "Not given"),
+    MissingRule("department", "unknown_label"),
+    MissingRule("retained", "false"),
+    MissingRule("join_date", "earliest"),
+)
+
+
+def impute_missing_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed roster with missing values filled by per-column strategies,
+    after dropping rows without a status; statistics are taken after the drop."""
+    plan = CleaningPlan(trim_whitespace=False, empty_to_null=False, missing_rules=IMPUTE_RULES)
+    return apply_plan(typed_roster(spark, base_dir), plan)
+
+
+IMPUTE_MISSING_VALUES_SQL = f"""
+WITH typed AS ({TYPED_ROSTER_SQL}),
+k AS (SELECT * FROM typed WHERE volunteer_status IS NOT NULL),
+m AS (SELECT events_attended AS v FROM k WHERE events_attended IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)
+SELECT volunteer_id, volunteer_status,
+  coalesce(hours_contributed, (SELECT quantile_cont(hours_contributed, 0.5) FROM k)) AS hours_contributed,
+  coalesce(performance_score, (SELECT avg(performance_score) FROM k)) AS performance_score,
+  coalesce(feedback_rating, 0) AS feedback_rating,
+  coalesce(events_attended, (SELECT v FROM m)) AS events_attended,
+  coalesce(city, 'Not given') AS city, coalesce(department, 'Unknown') AS department,
+  coalesce(retained, false) AS retained, coalesce(join_date, (SELECT min(join_date) FROM k)) AS join_date
+FROM k
+"""
+
+
+def filter_missing_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed roster rows with no e-mail but a phone number."""
+    from tidesheet.operators.filters import Filter, apply_filters
+
+    return apply_filters(typed_roster(spark, base_dir),
+                         [Filter("email", "is_missing"), Filter("phone", "is_not_missing")])
+
+
+FILTER_MISSING_CONTACTS_SQL = f"""
+SELECT volunteer_id, full_name, email, phone FROM ({TYPED_ROSTER_SQL}) WHERE email IS NULL AND phone IS NOT NULL
+"""
+
+
+def page_rows(spark: SparkSession, base_dir: str, offset: int = 100, limit: int = 50) -> DataFrame:
+    """One page of the roster working view in a fixed order (volunteer_id,
+    then the other columns, nulls first), with positions and the total."""
+    from pyspark.sql import Window
+
+    limit = max(0, min(int(limit), 100))
+    view = working_view(spark, base_dir)
+    order = ["volunteer_id"] + [c for c in view.columns if c != "volunteer_id"]
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    total = view.count()
+    page = view.orderBy(*keys).offset(int(offset)).limit(limit)
+    w = Window.orderBy(*keys)
+    return page.select((F.row_number().over(w) + F.lit(int(offset))).cast("long").alias("row_number"),
+                       F.lit(total).cast("long").alias("total_rows"), *view.columns)
+
+
+def target_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class counts and shares of the retention target with the table-wide
+    figures (rows, missing, classes, smallest class) on every row."""
+    from pyspark.sql import Window
+
+    t = typed_roster(spark, base_dir)
+    tot = t.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("retained").isNull()).alias("missing_count"))
+    cls = (t.where(F.col("retained").isNotNull())
+           .groupBy(F.col("retained").cast("string").alias("class_value"))
+           .agg(F.count(F.lit(1)).alias("class_count")))
+    w = Window.partitionBy(F.lit(1))
+    cls = cls.select("class_value", "class_count",
+                     F.sum("class_count").over(w).alias("_nn"),
+                     F.count(F.lit(1)).over(w).alias("distinct_count"),
+                     F.min("class_count").over(w).alias("smallest_class_count"))
+    return cls.crossJoin(tot).select(
+        "class_value", F.col("class_count").cast("long"),
+        F.round(100.0 * F.col("class_count") / F.col("_nn"), 2).alias("class_pct"),
+        F.col("total_rows").cast("long"), F.col("missing_count").cast("long"),
+        F.col("distinct_count").cast("long"), F.col("smallest_class_count").cast("long"))
+
+
+TARGET_STATS_SQL = f"""
+WITH t AS ({TYPED_ROSTER_SQL}),
+c AS (SELECT CAST(retained AS VARCHAR) AS class_value, count(*) AS class_count FROM t
+      WHERE retained IS NOT NULL GROUP BY 1)
+SELECT class_value, class_count::BIGINT AS class_count,
+  round(100.0 * class_count / (SELECT sum(class_count) FROM c), 2) AS class_pct,
+  (SELECT count(*) FROM t)::BIGINT AS total_rows, (SELECT count(*) FROM t WHERE retained IS NULL)::BIGINT AS missing_count,
+  (SELECT count(*) FROM c)::BIGINT AS distinct_count, (SELECT min(class_count) FROM c)::BIGINT AS smallest_class_count
+FROM c
+"""

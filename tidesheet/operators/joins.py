@@ -18,3 +18,24 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left", salts: int = 32) -> DataFrame:
+    """Equi-join on ``key`` that spreads every key of ``big`` over ``salts``
+    tasks, so that a key holding a large share of ``big`` does not land in one
+    task. ``small`` (one row per key) is replicated once per salt; ``big``
+    rows get a salt from a hash of their own values."""
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                max_rows: int = BROADCAST_MAX_ROWS, salts: int = 32) -> DataFrame:
+    """Join a large table to a one-row-per-key lookup: broadcast when the
+    lookup's size is within ``max_rows``, else a salted shuffle join that
+    tolerates hot keys on the large side."""
+    n = small.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), key, how)
+    return salted_join(big, small, key, how, salts)

@@ -16,9 +16,6 @@ distinct-value pass. The semantic type follows from those figures:
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,7 +30,7 @@ from pyspark.sql.types import (
 
 from tidesheet.functions import parse_date
 from tidesheet.operators.profile import distinct_counts, value_pairs
-from tidesheet.sources.workspace import workspace_root
+from tidesheet.sources.workspace import metadata_table_root, read_latest, write_version
 
 FLAG_WORDS = ("true", "false", "yes", "no", "1", "0", "t", "f")
 SAMPLES = 5
@@ -94,31 +91,9 @@ def inspect_columns(df: DataFrame) -> DataFrame:
 
 
 # --- column-metadata table ------------------------------------------------------
-# A small copy-on-write table: every upsert writes a complete new version next
-# to the old ones; readers take the newest complete version.
-
-def _metadata_root(spark: SparkSession) -> str:
-    return f"{workspace_root(spark)}/tidesheet/column_metadata"
-
-
-def _versions(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        p = st.getPath()
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
-    return sorted(out)
-
 
 def read_column_metadata(spark: SparkSession) -> DataFrame | None:
-    versions = _versions(spark, _metadata_root(spark))
-    return spark.read.parquet(versions[-1]) if versions else None
+    return read_latest(spark, metadata_table_root(spark, "column_metadata"))
 
 
 def upsert_column_metadata(spark: SparkSession, dataset: str, inspected: DataFrame) -> DataFrame:
@@ -129,6 +104,4 @@ def upsert_column_metadata(spark: SparkSession, dataset: str, inspected: DataFra
     if current is not None:
         keep = current.join(new.select("dataset", "column_name"), ["dataset", "column_name"], "left_anti")
         new = keep.unionByName(new)
-    path = f"{_metadata_root(spark)}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    new.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(new, metadata_table_root(spark, "column_metadata"))

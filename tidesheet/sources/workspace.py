@@ -60,3 +60,44 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+# --- small versioned tables ---------------------------------------------------------
+# Metadata tables (column metadata, column mappings) are rewritten whole on
+# each change: a new version folder next to the old ones, readers take the
+# newest complete one (the one with a _SUCCESS marker). A crash mid-write
+# leaves an incomplete folder that readers skip. Old versions stay readable.
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def table_versions(spark: SparkSession, root: str) -> list[str]:
+    p, fs, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        q = st.getPath()
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(q, "_SUCCESS")):
+            out.append(q.toString())
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    versions = table_versions(spark, root)
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    import time
+
+    path = f"{root}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def metadata_table_root(spark: SparkSession, name: str) -> str:
+    return f"{workspace_root(spark)}/tidesheet/{name}"

@@ -85,6 +85,25 @@ def exact_quantiles(
             hi = min(lo + 1, n - 1)
             targets.append(_Target(c, p, lo, hi, h - lo, inside=n))
 
+    _resolve(src, targets, accuracy, max_collect)
+    fallback_cols = sorted({t.column for t in targets if t.fallback})
+    exact = {}
+    if fallback_cols:
+        row = src.agg(*[F.percentile(c, list(probs)).alias(c) for c in fallback_cols]).first()
+        for c in fallback_cols:
+            for p, v in zip(probs, row[c]):
+                exact[(c, p)] = v
+    for t in targets:
+        if t.fallback:
+            out[(t.column, t.prob)] = exact[(t.column, t.prob)]
+        else:
+            out[(t.column, t.prob)] = t.lo_value + t.frac * (t.hi_value - t.lo_value)
+    return out
+
+
+def _resolve(src: DataFrame, targets: list[_Target], accuracy: int, max_collect: int) -> None:
+    """Find the values at ``lo_rank`` and ``hi_rank`` of every target, or mark
+    it for the fallback."""
     delta = 3.0 / accuracy
     for _ in range(8):
         wide = [t for t in targets if not t.fallback and t.inside > max_collect]
@@ -143,18 +162,23 @@ def exact_quantiles(
             if t.lo_value is None or t.hi_value is None:
                 t.fallback = True
 
-    fallback_cols = sorted({t.column for t in targets if t.fallback})
-    exact = {}
-    if fallback_cols:
-        row = src.agg(*[F.percentile(c, list(probs)).alias(c) for c in fallback_cols]).first()
-        for c in fallback_cols:
-            for p, v in zip(probs, row[c]):
-                exact[(c, p)] = v
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: list[int], accuracy: int = DEFAULT_ACCURACY,
+                    max_collect: int = DEFAULT_MAX_COLLECT) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of the sorted non-null ``column``
+    (ranks beyond the count are left out), found by the same bracketing."""
+    src = df.select(F.col(column).cast("double").alias(column))
+    n = src.where(F.col(column).isNotNull()).count()
+    targets = [_Target(column, 0.0, r, r, 0.0, inside=n) for r in ranks if 0 <= r < n]
+    _resolve(src, targets, accuracy, max_collect)
+    out = {}
     for t in targets:
         if t.fallback:
-            out[(t.column, t.prob)] = exact[(t.column, t.prob)]
+            row = (src.where(F.col(column).isNotNull()).orderBy(column).offset(t.lo_rank).limit(1).collect())
+            out[t.lo_rank] = row[0][column]
         else:
-            out[(t.column, t.prob)] = t.lo_value + t.frac * (t.hi_value - t.lo_value)
+            out[t.lo_rank] = t.lo_value
     return out
 
 

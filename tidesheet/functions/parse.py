@@ -49,7 +49,18 @@ def parse_date(c: Column) -> Column:
     Impossible dates ("31/31/2023", "0000-00-00") and other text give null.
     """
     t = trim_ws(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in DATE_FORMATS])
+    # Each format is only tried on text of its length and separators: a failed
+    # parse is an exception inside the JVM, far dearer than these checks, and
+    # most text fails most formats.
+    n = F.length(t)
+    iso, dmy, ymd, iso_time, iso_z, month_name = DATE_FORMATS
+    parsed = (F.when((n == 10) & (F.substring(t, 5, 1) == "-"), F.try_to_timestamp(t, F.lit(iso)))
+              .when((n == 10) & (F.substring(t, 3, 1) == "/"), F.try_to_timestamp(t, F.lit(dmy)))
+              .when((n == 10) & (F.substring(t, 5, 1) == "/"), F.try_to_timestamp(t, F.lit(ymd)))
+              .when((n == 19) & (F.substring(t, 11, 1) == " "), F.try_to_timestamp(t, F.lit(iso_time)))
+              .when((n == 20) & (F.substring(t, 11, 1) == "T"), F.try_to_timestamp(t, F.lit(iso_z)))
+              .when(n.between(10, 20) & t.rlike(r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+                    F.try_to_timestamp(t, F.lit(month_name))))
     return parsed.cast("timestamp_ntz")
 
 

@@ -26,6 +26,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+
+# The same white-space characters as a plain set, for ``btrim`` (no regex).
+WHITESPACE_CHARS = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+))
 BLANK = rf"^{WHITESPACE_CLASS}*\z"
 
 
@@ -36,12 +42,12 @@ def null_missing_tokens(c: Column) -> Column:
 
 def trim_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner space is kept."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column) -> Column:
     """Null for a value that is empty or only white space."""
-    return F.when(c.rlike(BLANK), F.lit(None).cast("string")).otherwise(c)
+    return F.when(trim_ws(c) == "", F.lit(None).cast("string")).otherwise(c)
 
 
 def has_edge_whitespace(c: Column) -> Column:
@@ -49,7 +55,7 @@ def has_edge_whitespace(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    return c.rlike(BLANK)
+    return trim_ws(c) == ""
 
 
 def title_case(c: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesheet.operators.profile import stack_rows
+from tidesheet.operators.profile import stack_rows, value_pairs
 from tidesheet.plans.donations import donations_with_campaign
 from tidesheet.sources.sheets import typed_donations
 
@@ -24,22 +24,28 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column of the typed donations: exact nulls, approximate distinct
-    values, and approximate quartiles of the amount."""
+    values, and approximate quartiles of the amount.
+
+    Distinct counts run on the long (column, value) form with one sketch per
+    column group: a single wide aggregate holding one high-precision sketch
+    per column would exceed the generated-code limits and fall back to slow
+    interpreted evaluation.
+    """
     t = typed_donations(spark, base_dir)
-    aggs = []
-    for i, c in enumerate(t.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-                 F.approx_count_distinct(c, DISTINCT_RSD).alias(f"d{i}")]
-    aggs.append(F.percentile_approx("amount", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"))
-    one = t.agg(*aggs)
+    cols = t.columns
+    nulls = t.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
+                  F.percentile_approx("amount", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"))
     rows = []
-    for i, c in enumerate(t.columns):
+    for i, c in enumerate(cols):
         q = F.col("q") if c == "amount" else F.lit(None).cast("array<double>")
         rows.append([("column_name", c), ("null_count", F.col(f"n{i}").cast("long")),
-                     ("approx_distinct", F.col(f"d{i}").cast("long")),
                      ("approx_q1", q[0]), ("approx_median", q[1]), ("approx_q3", q[2])])
-    return stack_rows(one, rows, ["column_name", "null_count", "approx_distinct", "approx_q1", "approx_median",
-                                  "approx_q3"])
+    per_col = stack_rows(nulls, rows, ["column_name", "null_count", "approx_q1", "approx_median", "approx_q3"])
+    ndv = (value_pairs(t, cols).groupBy("column_name")
+           .agg(F.approx_count_distinct("value", DISTINCT_RSD).cast("long").alias("approx_distinct")))
+    j = per_col.join(ndv, "column_name", "left")
+    return j.select("column_name", "null_count", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"),
+                    "approx_q1", "approx_median", "approx_q3")
 
 
 def approx_campaign_amount_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:

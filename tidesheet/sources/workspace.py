@@ -59,7 +59,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one small file (one parquet row group) is read by one
+    task, leaving the other cores idle for the per-row parsing that follows.
+    Large tables arrive in many splits and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 # --- small versioned tables ---------------------------------------------------------

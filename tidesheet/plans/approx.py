@@ -57,9 +57,23 @@ def approx_campaign_amount_quartiles(spark: SparkSession, base_dir: str) -> Data
                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
+# Below this estimate a group's distinct count is recounted exactly.
+EXACT_BELOW = 200
+
+
 def approx_distinct_donors_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gifts and approximate distinct donors per month of donation date."""
+    """Gifts and approximate distinct donors per month of donation date.
+
+    Months whose sketch estimate is small are recounted exactly (their
+    distinct pairs are few by definition), so small counts carry no sketch
+    error while large months keep the bounded-memory estimate.
+    """
     t = typed_donations(spark, base_dir).where(F.col("donation_date").isNotNull() & F.col("donor_ref").isNotNull())
-    return (t.groupBy(F.trunc(F.to_date("donation_date"), "month").alias("month"))
-            .agg(F.count(F.lit(1)).cast("long").alias("gifts"),
-                 F.approx_count_distinct("donor_ref", DISTINCT_RSD).cast("long").alias("approx_donors")))
+    t = t.select(F.trunc(F.to_date("donation_date"), "month").alias("month"), "donor_ref")
+    est = t.groupBy("month").agg(F.count(F.lit(1)).cast("long").alias("gifts"),
+                                 F.approx_count_distinct("donor_ref", DISTINCT_RSD).cast("long").alias("approx_donors"))
+    small = est.where(F.col("approx_donors") < EXACT_BELOW).select("month")
+    exact = (t.join(F.broadcast(small), "month", "left_semi")
+             .groupBy("month").agg(F.count_distinct("donor_ref").cast("long").alias("exact_donors")))
+    return est.join(exact, "month", "left").select(
+        "month", "gifts", F.coalesce("exact_donors", "approx_donors").alias("approx_donors"))

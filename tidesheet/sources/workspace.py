@@ -59,21 +59,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df)
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    df = reader.parquet(path)
+    return spread(df, path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Inputs smaller than this are not worth spreading over the cores.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
-    A table stored as one small file (one parquet row group) is read by one
-    task, leaving the other cores idle for the per-row parsing that follows.
-    Large tables arrive in many splits and pass through untouched.
+    A table stored as one file of one parquet row group is read by one task,
+    leaving the other cores idle for the per-row parsing that follows. Large
+    tables arrive in many splits and tiny lookup tables are not worth a
+    shuffle; both pass through untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    p, fs, _ = _fs(df.sparkSession, path)
+    if fs.getContentSummary(p).getLength() < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 # --- small versioned tables ---------------------------------------------------------

@@ -10,7 +10,6 @@ the same input and train one only when none exists.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
@@ -26,9 +25,9 @@ from tidesheet.ml import train as T
 from tidesheet.ml.features import INFREQUENT, MIN_FREQUENCY, FeaturePlan, calendar_parts
 from tidesheet.ml.split import TEST, fold_column, random_split, stratified_split
 from tidesheet.operators import metrics as M
-from tidesheet.plans.roster import working_view
+from tidesheet.plans.roster import ROSTER_PLAN, working_view
 from tidesheet.sources.sheets import typed_roster
-from tidesheet.sources.workspace import _fs, workspace_root
+from tidesheet.sources.workspace import _fs, input_key, workspace_root
 
 NUMERIC = ["hours_contributed", "performance_score", "feedback_rating", "events_attended"]
 CATEGORICAL = ["gender", "volunteer_status", "department"]
@@ -159,10 +158,7 @@ def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- retention classifier --------------------------------------------------------------
 
 def _input_key(spark: SparkSession, base_dir: str, table: str) -> str:
-    path = f"{base_dir.rstrip('/')}/{table}.parquet"
-    p, fs, _ = _fs(spark, path)
-    st = fs.getFileStatus(p)
-    return hashlib.sha1(f"{path}|{st.getModificationTime()}|{st.getLen()}".encode()).hexdigest()[:16]
+    return input_key(spark, f"{base_dir.rstrip('/')}/{table}.parquet", extra=repr(ROSTER_PLAN))
 
 
 def _runs_root(spark: SparkSession, task: str, key: str) -> str:

@@ -25,7 +25,7 @@ from tidesheet.operators.profile import distinct_row_counts, null_cells, numeric
 from tidesheet.operators.quality import quality_issues, top_issues as rank_issues
 from tidesheet.operators.quality import quality_summary as summarize_issues
 from tidesheet.sources.sheets import TYPED_ROSTER_SQL, typed_roster, write_typed
-from tidesheet.sources.workspace import workspace_root
+from tidesheet.sources.workspace import input_key, metadata_table_root, read_latest, write_version
 
 ROSTER_MEASURES = ("hours_contributed", "performance_score", "feedback_rating", "events_attended")
 ROSTER_CATEGORICALS = ("gender", "volunteer_status", "department")
@@ -59,25 +59,38 @@ def ingest_roster_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
 INGEST_ROSTER_SHEET_SQL = TYPED_ROSTER_SQL
 
 
-def working_view(spark: SparkSession, base_dir: str, plan: CleaningPlan = ROSTER_PLAN) -> DataFrame:
-    """The roster after the saved cleaning plan, checkpointed so that the
-    jobs reading it several times do not repeat the plan's passes."""
-    typed = typed_roster(spark, base_dir)
-    validate_plan(typed, plan)
-    workspace_root(spark)
-    return apply_plan(typed, plan).checkpoint(eager=True)
+def _view_root(spark: SparkSession, base_dir: str, plan: CleaningPlan) -> str:
+    key = input_key(spark, f"{base_dir.rstrip('/')}/volunteer_roster.parquet", extra=repr(plan))
+    return metadata_table_root(spark, f"views/roster_working_view/{key}")
 
 
-def build_roster_working_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the saved cleaning plan to the typed roster and store the result
-    as the working view. The plan is validated against the schema before any
+def store_working_view(spark: SparkSession, base_dir: str, plan: CleaningPlan = ROSTER_PLAN) -> DataFrame:
+    """Apply ``plan`` to the typed roster and store the result as the working
+    view of this input. The plan is validated against the schema before any
     data is read, and a plan that leaves no rows is refused."""
     typed = typed_roster(spark, base_dir)
-    validate_plan(typed, ROSTER_PLAN)
-    view = apply_plan(typed, ROSTER_PLAN)
+    validate_plan(typed, plan)
+    view = apply_plan(typed, plan)
     if view.isEmpty():
         raise EmptyResultError("the cleaning plan leaves no rows")
-    return write_typed(spark, view, "roster_working_view")
+    return write_version(view, _view_root(spark, base_dir, plan))
+
+
+def working_view(spark: SparkSession, base_dir: str, plan: CleaningPlan = ROSTER_PLAN) -> DataFrame:
+    """The stored working view of this input and plan, built when missing.
+
+    Dashboards, profiles and models all start from it, so the plan's passes
+    (medians, deduplication, quartiles) run once per input, not once per job.
+    """
+    validate_plan(typed_roster(spark, base_dir), plan)
+    stored = read_latest(spark, _view_root(spark, base_dir, plan))
+    return stored if stored is not None else store_working_view(spark, base_dir, plan)
+
+
+def build_roster_working_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the saved cleaning plan to the typed roster and write the result
+    as the working view used by dashboards and models."""
+    return store_working_view(spark, base_dir, ROSTER_PLAN)
 
 
 def cleaning_impact_report(spark: SparkSession, base_dir: str) -> DataFrame:

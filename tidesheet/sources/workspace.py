@@ -124,3 +124,16 @@ def write_version(df: DataFrame, root: str) -> DataFrame:
 
 def metadata_table_root(spark: SparkSession, name: str) -> str:
     return f"{workspace_root(spark)}/tidesheet/{name}"
+
+
+def input_key(spark: SparkSession, *paths: str, extra: str = "") -> str:
+    """A short key naming the current state of input files (path, size and
+    modification time), so stored results of older inputs are never reused."""
+    import hashlib
+
+    parts = [extra]
+    for path in paths:
+        p, fs, _ = _fs(spark, path)
+        st = fs.getFileStatus(p)
+        parts.append(f"{path}|{st.getModificationTime()}|{fs.getContentSummary(p).getLength()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]

@@ -126,10 +126,10 @@ def ingest_donation_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     upserted into the workspace's column-metadata table."""
     from tidesheet.sources.inspect import inspect_columns as inspect
     from tidesheet.sources.inspect import upsert_column_metadata
-    from tidesheet.sources.sheets import null_tokens_all, write_typed
+    from tidesheet.sources.sheets import null_tokens_all, store_typed
 
     raw = read_raw(spark, base_dir, "donation_records")
-    typed = write_typed(spark, typed_donations(spark, base_dir), "typed_donations")
+    typed = store_typed(spark, base_dir, "donation_records")
     upsert_column_metadata(spark, "donation_records", inspect(null_tokens_all(raw)))
     return typed
 

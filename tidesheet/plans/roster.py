@@ -24,7 +24,7 @@ from tidesheet.operators.profile import column_completeness as completeness
 from tidesheet.operators.profile import distinct_row_counts, null_cells, numeric_stats
 from tidesheet.operators.quality import quality_issues, top_issues as rank_issues
 from tidesheet.operators.quality import quality_summary as summarize_issues
-from tidesheet.sources.sheets import TYPED_ROSTER_SQL, typed_roster, write_typed
+from tidesheet.sources.sheets import TYPED_ROSTER_SQL, store_typed, typed_roster
 from tidesheet.sources.workspace import input_key, metadata_table_root, read_latest, write_version
 
 ROSTER_MEASURES = ("hours_contributed", "performance_score", "feedback_rating", "events_attended")
@@ -53,7 +53,7 @@ class EmptyResultError(ValueError):
 def ingest_roster_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed roster written as a table: missing tokens and non-finite numbers
     to null, dates parsed, retained read from yes/no."""
-    return write_typed(spark, typed_roster(spark, base_dir), "typed_roster")
+    return store_typed(spark, base_dir, "volunteer_roster")
 
 
 INGEST_ROSTER_SHEET_SQL = TYPED_ROSTER_SQL

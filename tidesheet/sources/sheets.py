@@ -31,7 +31,7 @@ from tidesheet.functions import (
     parse_flag,
     parse_yes_no,
 )
-from tidesheet.sources.workspace import new_table_path, read_table, write_table
+from tidesheet.sources.workspace import input_key, metadata_table_root, read_latest, read_table, write_version
 
 
 def _schema(spec: str) -> StructType:
@@ -124,17 +124,41 @@ def type_roster(raw: DataFrame) -> DataFrame:
     })
 
 
+# Bumped whenever a typing rule changes, so stored typed tables are rebuilt.
+TYPING_VERSION = "typing-1"
+TYPERS = {"donation_records": type_donations, "volunteer_roster": type_roster}
+
+
+def _typed_root(spark: SparkSession, base_dir: str, table: str) -> str:
+    key = input_key(spark, f"{base_dir.rstrip('/')}/{table}.parquet", extra=TYPING_VERSION)
+    return metadata_table_root(spark, f"typed/{table}/{key}")
+
+
+def store_typed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Type a raw sheet and write it as a table of the workspace."""
+    typed = TYPERS[table](read_raw(spark, base_dir, table))
+    return write_version(typed, _typed_root(spark, base_dir, table))
+
+
+def stored_typed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """The typed table of this input, typed and stored once when missing.
+
+    Reading the stored parquet table instead of re-typing the text lets
+    filters on typed columns (payment mode, amount, dates) reach the scan as
+    pushed filters, and the parsing runs once per input, not once per job.
+    """
+    stored = read_latest(spark, _typed_root(spark, base_dir, table))
+    return stored if stored is not None else store_typed(spark, base_dir, table)
+
+
 def typed_donations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return type_donations(read_raw(spark, base_dir, "donation_records"))
+    return stored_typed(spark, base_dir, "donation_records")
 
 
 def typed_roster(spark: SparkSession, base_dir: str) -> DataFrame:
-    return type_roster(read_raw(spark, base_dir, "volunteer_roster"))
+    return stored_typed(spark, base_dir, "volunteer_roster")
 
 
-def write_typed(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Store a typed dataset as a table in the workspace and return it."""
-    return write_table(df, new_table_path(spark, name))
 
 
 # --- The same typing rules as DuckDB SQL over views named like the raw tables.

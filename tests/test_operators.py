@@ -190,3 +190,31 @@ def test_sensitive_columns_and_mapping(spark):
     assert apply_mapping(df, {"a": "x", "b": None}).columns == ["x", "c"]
     with pytest.raises(MappingError):
         apply_mapping(df, {"a": "c"})
+
+
+def test_running_totals_equal_one_window(spark):
+    from pyspark.sql import Window
+
+    from tidesheet.operators.running import running_totals
+
+    rng = np.random.default_rng(5)
+    rows = [(int(g), float(x), int(i)) for i, (g, x) in enumerate(zip(rng.integers(0, 3, 2000),
+                                                                        np.round(rng.random(2000), 2)))]
+    df = spark.createDataFrame(rows, "g int, x double, i int")
+    got = running_totals(df, [F.col("x").desc(), F.col("i")], "x", {"c": F.lit(1), "s": F.col("x")},
+                         groups=["g"], descending=True, ranges=8)
+    w = Window.partitionBy("g").orderBy(F.col("x").desc(), "i").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("i", F.count(F.lit(1)).over(w).alias("c"), F.sum("x").over(w).alias("s"))
+    a = {r["i"]: (r["c"], round(r["s"], 6)) for r in got.collect()}
+    b = {r["i"]: (r["c"], round(r["s"], 6)) for r in want.collect()}
+    assert a == b
+
+
+def test_folds_are_balanced_per_class(spark):
+    from tidesheet.ml.split import fold_column
+
+    df = spark.createDataFrame([(i % 7 == 0, i) for i in range(700)] + [(True, 1)] * 30, "y boolean, i int")
+    folds = fold_column(df, "y", 5).groupBy("y", "fold").count().collect()
+    for cls in (True, False):
+        sizes = [r["count"] for r in folds if r["y"] == cls]
+        assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1

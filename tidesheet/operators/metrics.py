@@ -96,13 +96,16 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     probability that a positive outscores a negative, ties counting half.
 
     Rows are first reduced to one row per distinct score (partial
-    aggregation), so the running sums see at most that many rows.
+    aggregation); the running sums over the distinct scores are computed
+    range by range (``running_totals``), so even a model with a distinct
+    probability per row never needs one task for the whole curve.
     """
-    g = df.groupBy(F.col(score).alias("t")).agg(
+    from tidesheet.operators.running import running_totals
+
+    g = df.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("t")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     tot = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    w = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = g.select("t", "pos", "neg", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"))
+    cum = running_totals(g, [F.col("t").desc()], "t", {"tp": F.col("pos"), "fp": F.col("neg")}, descending=True)
     j = cum.crossJoin(tot)
     # AUC: each positive counts the negatives scored strictly lower plus half the tied ones.
     auc = j.agg(F.sum(F.col("pos") * (F.col("N") - F.col("fp") + 0.5 * F.col("neg"))).alias("s"),

@@ -43,25 +43,51 @@ def parse_decimal(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+# English month names for the "March 5, 2024" form (any case).
+MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july", "august", "september",
+               "october", "november", "december")
+
+
+def _timestamp(y: Column, m: Column, d: Column, hh: Column | None = None, mm: Column | None = None,
+               ss: Column | None = None) -> Column:
+    """timestamp_ntz from parts; impossible dates (month 13, 30 February,
+    year 0 month 0) give null. No time zone is involved at any step."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(y, m, d, hh if hh is not None else zero, mm if mm is not None else zero,
+                                    ss if ss is not None else zero)
+
+
 def parse_date(c: Column) -> Column:
     """timestamp_ntz from trimmed text in one of ``DATE_FORMATS``, else null.
 
-    Impossible dates ("31/31/2023", "0000-00-00") and other text give null.
+    Every form has a fixed layout, so the text is checked against its
+    layout and the parts are read by position; impossible dates
+    ("31/31/2023", "0000-00-00") and other text give null. Building the value
+    from parts keeps wall-clock times exact whatever the session time zone
+    (no daylight-saving gaps) and raises nothing.
     """
     t = trim_ws(c)
-    # Each format is only tried on text of its length and separators: a failed
-    # parse is an exception inside the JVM, far dearer than these checks, and
-    # most text fails most formats.
     n = F.length(t)
-    iso, dmy, ymd, iso_time, iso_z, month_name = DATE_FORMATS
-    parsed = (F.when((n == 10) & (F.substring(t, 5, 1) == "-"), F.try_to_timestamp(t, F.lit(iso)))
-              .when((n == 10) & (F.substring(t, 3, 1) == "/"), F.try_to_timestamp(t, F.lit(dmy)))
-              .when((n == 10) & (F.substring(t, 5, 1) == "/"), F.try_to_timestamp(t, F.lit(ymd)))
-              .when((n == 19) & (F.substring(t, 11, 1) == " "), F.try_to_timestamp(t, F.lit(iso_time)))
-              .when((n == 20) & (F.substring(t, 11, 1) == "T"), F.try_to_timestamp(t, F.lit(iso_z)))
-              .when(n.between(10, 20) & t.rlike(r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
-                    F.try_to_timestamp(t, F.lit(month_name))))
-    return parsed.cast("timestamp_ntz")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).try_cast("int")
+
+    name = F.lower(F.regexp_extract(t, r"^([A-Za-z]+) ", 1))
+    month = F.lit(None).cast("int")
+    for i, m in enumerate(MONTH_NAMES):
+        month = F.when(name == m, F.lit(i + 1)).otherwise(month)
+    return (
+        F.when((n == 10) & t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _timestamp(part(1, 4), part(6, 2), part(9, 2)))
+        .when((n == 10) & t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), _timestamp(part(7, 4), part(4, 2), part(1, 2)))
+        .when((n == 10) & t.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"), _timestamp(part(1, 4), part(6, 2), part(9, 2)))
+        .when((n == 19) & t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+              _timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
+        .when((n == 20) & t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
+              _timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
+        .when(n.between(10, 20) & t.rlike(r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+              _timestamp(F.regexp_extract(t, r", ([0-9]{4})$", 1).try_cast("int"), month,
+                         F.regexp_extract(t, r" ([0-9]{1,2}),", 1).try_cast("int")))
+    )
 
 
 def parse_flag(c: Column) -> Column:

@@ -48,9 +48,10 @@ def datetime_range(spark: SparkSession, base_dir: str) -> DataFrame:
         agg = d.agg(F.min("d").alias("earliest"), F.max("d").alias("latest"),
                     F.count("d").alias("parsed_count"),
                     F.count_if(F.col("t").isNotNull() & F.col("d").isNull()).alias("unparsed_count"))
-        secs = F.unix_micros(F.col("latest").cast("timestamp")) - F.unix_micros(F.col("earliest").cast("timestamp"))
+        # whole days of the wall-clock difference (no time zone involved)
+        secs = F.expr("timestampdiff(SECOND, earliest, latest)")
         parts.append(agg.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "earliest", "latest",
-                                F.floor(secs / F.lit(86_400_000_000)).cast("long").alias("range_days"),
+                                F.floor(secs / F.lit(86_400)).cast("long").alias("range_days"),
                                 F.col("parsed_count").cast("long"), F.col("unparsed_count").cast("long")))
     return reduce(DataFrame.unionByName, parts)
 

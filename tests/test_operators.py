@@ -218,3 +218,27 @@ def test_folds_are_balanced_per_class(spark):
     for cls in (True, False):
         sizes = [r["count"] for r in folds if r["y"] == cls]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_roles_csv_and_sanitizing(spark, tmp_path):
+    from tidesheet.functions.parse import sanitize_floats
+    from tidesheet.ml.features import resolve_roles
+    from tidesheet.operators.roles import column_roles, type_family_counts
+    from tidesheet.sources.sheets import read_sheet_csv
+
+    df = spark.createDataFrame([("V1", 1.0, "a", "2024-01-01", True), ("V2", float("nan"), "a", "2024-02-01", False),
+                                ("V3", float("inf"), "b", "2024-03-01", None)],
+                               "volunteer_id string, hours double, team string, joined string, flag boolean")
+    roles = {r["column_name"]: r["role"] for r in column_roles(df).collect()}
+    assert roles == {"volunteer_id": "identifier", "hours": "measure", "team": "categorical",
+                     "joined": "datetime", "flag": "boolean"}
+    assert {r["family"]: r["columns"] for r in type_family_counts(df).collect()} == \
+        {"boolean": 1, "numeric": 1, "text": 3}
+    assert [r["hours"] for r in sanitize_floats(df).collect()] == [1.0, None, None]
+    assert resolve_roles(df, ["hours", "team", "joined", "flag"]) == \
+        {"hours": "numeric", "team": "categorical", "joined": "datetime", "flag": "boolean"}
+    # a made-up upload with missing tokens and quoted text
+    p = tmp_path / "sheet.csv"
+    p.write_text('a,b,c\n1,N/A,"x, y"\n,null,z\n')
+    rows = read_sheet_csv(spark, str(p)).collect()
+    assert [tuple(r) for r in rows] == [("1", None, "x, y"), (None, None, "z")]

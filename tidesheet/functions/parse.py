@@ -131,3 +131,12 @@ def nan_to_null(c: Column) -> Column:
 
 def is_finite_number(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+
+
+def sanitize_floats(df):
+    """NaN and plus/minus infinity in every float column become null, so
+    results can be written as JSON or compared across engines."""
+    from pyspark.sql.types import DoubleType, FloatType
+
+    return df.select(*[nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType))
+                       else F.col(f.name) for f in df.schema.fields])

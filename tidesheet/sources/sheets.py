@@ -222,3 +222,41 @@ TYPED_ROSTER_SQL = _sql_typed(ROSTER_SHEET, "volunteer_roster", {
     "feedback_rating": "CASE WHEN isnan(@@) OR isinf(@@) THEN NULL ELSE @@ END",
     "retained": f"CASE WHEN lower({sql_trim('@@')}) = 'yes' THEN true WHEN lower({sql_trim('@@')}) = 'no' THEN false END",
 })
+
+
+# --- CSV uploads ------------------------------------------------------------------
+
+def read_sheet_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A CSV upload with a header row, every column read as text.
+
+    Spark's reader knows one null token only, so values are read verbatim
+    (no inference, empty fields kept as text) and the missing-token rule is
+    applied afterwards, the same as for parquet sheets. With a ``schema`` the
+    columns are named and ordered by it (all text); without one the header
+    names them.
+    """
+    reader = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+              .option("escape", '"').option("emptyValue", "").option("nullValue", None))
+    if schema is not None:
+        reader = reader.schema(StructType([StructField(f.name, StringType(), True) for f in schema.fields]))
+    return null_tokens_all(reader.csv(path))
+
+
+def type_sheet_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a CSV upload of a known sheet and type it like the parquet sheet;
+    columns that the sheet stores as booleans or timestamps are cast with the
+    same null-on-failure rule."""
+    schema = RAW_SCHEMAS[table]
+    text = read_sheet_csv(spark, path, schema)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, BooleanType):
+            c = parse_flag(c)
+        elif isinstance(f.dataType, TimestampNTZType):
+            c = F.coalesce(parse_date(c), c.try_cast("timestamp_ntz"))
+        elif not isinstance(f.dataType, StringType):
+            c = parse_decimal(c).cast(f.dataType) if isinstance(f.dataType, DoubleType) else \
+                F.when(parse_decimal(c) == F.floor(parse_decimal(c)), parse_decimal(c)).cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return TYPERS[table](text.select(*cols)) if table in TYPERS else text.select(*cols)

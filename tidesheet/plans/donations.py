@@ -452,3 +452,31 @@ def _sql_flag_or_number(c: str) -> str:
 BOOLEAN_FEATURE_PARSE_SQL = f"""
 SELECT donation_ref, is_recurring, {_sql_flag_or_number('is_recurring')} AS is_recurring_flag FROM donation_records
 """
+
+
+def _sql_inspect() -> str:
+    from tidesheet.sources.sheets import DONATION_SHEET, _sql_tokens, sql_date
+
+    parts = []
+    for i, f in enumerate(DONATION_SHEET.fields):
+        c = f.name
+        if f.dataType.simpleString() == "string":
+            v = f"({_sql_tokens(c)})"
+            kind = f"""CASE WHEN count({v}) = 0 THEN 'unknown'
+  WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND lower({v}) NOT IN ('true','false','yes','no','1','0','t','f')) = 0
+    THEN 'boolean'
+  WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, '\\p{{N}}+')) > 0
+    AND count({sql_date(v)}) / count({v}) > 0.8 THEN 'datetime'
+  WHEN count(DISTINCT {v}) / count({v}) < 0.2 AND count(DISTINCT {v}) < 50 THEN 'categorical'
+  ELSE 'text' END"""
+        else:
+            v = c
+            kind = ("CASE WHEN count(receipt_issued) = 0 THEN 'unknown' ELSE 'boolean' END" if c == "receipt_issued"
+                    else f"CASE WHEN count({c}) = 0 THEN 'unknown' ELSE 'datetime' END")
+        parts.append(f"""SELECT '{c}' AS column_name, {i + 1} AS position, count(*)::BIGINT AS row_count,
+  (count(*) - count({v}))::BIGINT AS missing_count, count(DISTINCT {v})::BIGINT AS distinct_count,
+  count(*) > count({v}) AS nullable, {kind} AS inferred_type FROM donation_records""")
+    return "\nUNION ALL\n".join(parts)
+
+
+INSPECT_COLUMNS_SQL = _sql_inspect()

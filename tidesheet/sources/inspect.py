@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from tidesheet.functions import parse_date
-from tidesheet.operators.profile import distinct_counts, value_pairs
+from tidesheet.operators.profile import value_counts
 from tidesheet.sources.workspace import metadata_table_root, read_latest, write_version
 
 FLAG_WORDS = ("true", "false", "yes", "no", "1", "0", "t", "f")
@@ -60,32 +60,37 @@ def infer_type(dtype, non_null: int, distinct: int, not_flag: int, not_digits: i
 
 
 def inspect_columns(df: DataFrame) -> DataFrame:
-    """One row per column: counts, nullability, samples, semantic type."""
+    """One row per column: counts, nullability, samples, semantic type.
+
+    Every figure comes from one (column, value, count) table - one shuffle
+    with partial aggregation - so the per-value checks (flag word, all
+    digits, reads as a date) run once per distinct value, not once per row.
+    """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs.append(F.count(c).alias(f"nn{i}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(c.isNotNull() & ~F.lower(c).isin(*FLAG_WORDS)).alias(f"nf{i}"))
-            aggs.append(F.count_if(c.isNotNull() & ~c.rlike(r"^\p{N}+$")).alias(f"nd{i}"))
-            aggs.append(F.count_if(parse_date(c).isNotNull()).alias(f"dt{i}"))
-        else:
-            aggs += [F.lit(1).alias(f"nf{i}"), F.lit(1).alias(f"nd{i}"), F.lit(0).alias(f"dt{i}")]
-    stats = df.agg(*aggs).first()
-    dist = {r["column_name"]: r["distinct_count"] for r in distinct_counts(df, cols).collect()}
+    n = df.count()
+    vc = value_counts(df, cols).persist()
+    v = F.col("value")
+    k = F.col("count")
+    stats = {r["column_name"]: r for r in vc.groupBy("column_name").agg(
+        F.sum(k).alias("nn"), F.count(F.lit(1)).alias("d"),
+        F.sum(F.when(~F.lower(v).isin(*FLAG_WORDS), k).otherwise(0)).alias("nf"),
+        F.sum(F.when(~v.rlike(r"^\p{N}+$"), k).otherwise(0)).alias("nd"),
+        F.sum(F.when(parse_date(v).isNotNull(), k).otherwise(0)).alias("dt"),
+    ).collect()}
     w = Window.partitionBy("column_name").orderBy("value")
     samples: dict[str, list[str]] = {}
-    picked = (value_pairs(df, cols).distinct().withColumn("rn", F.row_number().over(w))
-              .where(F.col("rn") <= SAMPLES).collect())
+    picked = vc.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= SAMPLES).collect()
+    vc.unpersist()
     for r in sorted(picked, key=lambda r: (r["column_name"], r["rn"])):
         samples.setdefault(r["column_name"], []).append(r["value"])
-    n = stats["_n"]
     rows = []
     for i, f in enumerate(df.schema.fields):
-        nn = stats[f"nn{i}"]
-        d = dist.get(f.name, 0)
-        t = infer_type(f.dataType, nn, d, stats[f"nf{i}"], stats[f"nd{i}"], stats[f"dt{i}"])
+        st = stats.get(f.name)
+        nn, d = (int(st["nn"]), int(st["d"])) if st else (0, 0)
+        if isinstance(f.dataType, StringType) and st:
+            t = infer_type(f.dataType, nn, d, int(st["nf"]), int(st["nd"]), int(st["dt"]))
+        else:
+            t = infer_type(f.dataType, nn, d, 1, 1, 0)
         rows.append((f.name, i + 1, n, n - nn, d, n - nn > 0, t, samples.get(f.name, [])))
     return df.sparkSession.createDataFrame(rows, INSPECTION_SCHEMA)
 

@@ -146,3 +146,19 @@ SELECT f.campaign_id, c.campaign_name, count(*)::BIGINT AS responses, avg({_sql_
 FROM feedback_responses f JOIN campaign_catalog c USING (campaign_id)
 GROUP BY 1, 2
 """
+
+
+def _sql_hours_by_department() -> str:
+    from tidesheet.plans.roster import ROSTER_WORKING_VIEW_CTE
+    return ROSTER_WORKING_VIEW_CTE + """
+, dept AS (SELECT volunteer_id, min(department) AS department FROM view GROUP BY 1),
+s AS (SELECT DISTINCT ON (shift_id) * FROM volunteer_shifts),
+j AS (SELECT s.*, coalesce(dept.department, 'Unassigned') AS dep FROM s LEFT JOIN dept USING (volunteer_id)
+      WHERE s.hours IS NOT NULL AND s.hours >= 0)
+SELECT dep AS department, CAST(date_trunc('month', shift_start) AS DATE) AS month, sum(hours) AS total_hours,
+  count(*)::BIGINT AS shift_count, count(DISTINCT volunteer_id)::BIGINT AS volunteer_count
+FROM j GROUP BY 1, 2
+"""
+
+
+VOLUNTEER_HOURS_BY_DEPARTMENT_SQL = _sql_hours_by_department()

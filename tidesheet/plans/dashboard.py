@@ -100,3 +100,40 @@ WHERE (SELECT count({a}) >= 2 AND min({a}) <> max({a}) FROM t) AND (SELECT count
 
 
 CORRELATION_MATRIX_SQL = _sql_corr()
+
+
+def _sql_kpi_cards() -> str:
+    from tidesheet.plans.roster import ROSTER_WORKING_VIEW_CTE
+
+    cand = ["SELECT 1 AS o, 'total_records' AS k, CAST(count(*) AS DOUBLE) AS v, 1 AS keep FROM view"]
+    for i, m in enumerate(KPI_MEASURES):
+        s = f"CAST(coalesce(sum({m}), 0) AS DOUBLE)"
+        cand.append(f"SELECT {i + 2}, 'sum_{m}', {s}, CASE WHEN isfinite({s}) THEN 1 ELSE 0 END FROM view")
+    for i, c in enumerate(VIEW_CATEGORICALS):
+        cand.append(f"SELECT {i + 2 + len(KPI_MEASURES)}, 'distinct_{c}', CAST(count(DISTINCT {c}) AS DOUBLE), 1 "
+                    f"FROM view")
+    return ROSTER_WORKING_VIEW_CTE + f"""
+, cand AS ({' UNION ALL '.join(cand)}),
+k AS (SELECT *, sum(keep) OVER (ORDER BY o ROWS UNBOUNDED PRECEDING) - keep AS before FROM cand)
+SELECT CAST(row_number() OVER (ORDER BY o) AS INTEGER) AS card_order, k AS kpi_name, v AS value
+FROM k WHERE keep = 1 AND (o <= {1 + len(KPI_MEASURES)} OR before < 4)
+QUALIFY card_order <= 6
+"""
+
+
+KPI_CARDS_SQL = _sql_kpi_cards()
+
+
+def _sql_strongest() -> str:
+    order = ", ".join(f"'{m}'" for m in ROSTER_MEASURES)
+    return f"""
+WITH c AS (SELECT * FROM ({CORRELATION_MATRIX_SQL})),
+o AS (SELECT *, list_position([{order}], column_a) * 10000 + list_position([{order}], column_b) AS i
+      FROM c WHERE r IS NOT NULL),
+p AS (SELECT 'positive' AS kind, column_a, column_b, r FROM o ORDER BY r DESC, i LIMIT 1),
+n AS (SELECT 'negative' AS kind, column_a, column_b, r FROM o ORDER BY r ASC, i LIMIT 1)
+SELECT * FROM p WHERE r > -1 UNION ALL SELECT * FROM n WHERE r < 1
+"""
+
+
+STRONGEST_CORRELATIONS_SQL = _sql_strongest()

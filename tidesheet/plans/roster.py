@@ -413,3 +413,14 @@ SELECT class_value, class_count::BIGINT AS class_count,
   (SELECT count(*) FROM c)::BIGINT AS distinct_count, (SELECT min(class_count) FROM c)::BIGINT AS smallest_class_count
 FROM c
 """
+
+
+_VIEW_ORDER = ", ".join(f"{c} NULLS FIRST" for c in _ROSTER_ALL)
+
+PAGE_ROWS_SQL = ROSTER_WORKING_VIEW_CTE + f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY {_VIEW_ORDER}) AS row_number, (SELECT count(*) FROM view) AS total_rows,
+    volunteer_id, full_name, hours_contributed
+  FROM view)
+WHERE row_number > 100 AND row_number <= 150
+"""

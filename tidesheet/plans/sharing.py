@@ -92,3 +92,24 @@ def summary_context(spark: SparkSession, base_dir: str) -> DataFrame:
     out = spark.createDataFrame(rows, "section string, item int, key string, value string")
     return out.withColumn("value", redact(F.col("value"))).withColumn(
         "key", F.when(holds_pii(F.col("key")), F.lit(REDACTED)).otherwise(F.col("key")))
+
+
+def _sql_category_distribution() -> str:
+    from tidesheet.plans.roster import ROSTER_WORKING_VIEW_CTE
+    # RE2 has no look-around: the phone rule is written with explicit non-digit edges
+    email = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\b"
+    phone = r"(^|[^0-9])\+?[0-9][0-9\s().-]{7,}[0-9]([^0-9]|$)"
+    parts = []
+    for c in VIEW_CATEGORICALS:
+        parts.append(f"""SELECT '{c}' AS column_name, {c} AS value, count(*) AS cnt FROM view
+  WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{email}') AND NOT regexp_matches({c}, '{phone}') GROUP BY 2""")
+    return ROSTER_WORKING_VIEW_CTE + f"""
+, vc AS ({' UNION ALL '.join(parts)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value) AS rank FROM vc)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, cnt::BIGINT AS count,
+  round(100.0 * cnt / (SELECT count(*) FROM view), 2) AS pct
+FROM r WHERE rank <= 5
+"""
+
+
+CATEGORY_DISTRIBUTION_REDACTED_SQL = _sql_category_distribution()

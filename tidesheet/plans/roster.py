@@ -424,3 +424,52 @@ SELECT * FROM (
   FROM view)
 WHERE row_number > 100 AND row_number <= 150
 """
+
+
+def _sql_quality_report() -> str:
+    from tidesheet.functions.text import WHITESPACE_CLASS
+    from tidesheet.operators.quality import EMAIL_SHAPE, SEVERITY
+
+    edge = f"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}\\z"
+    blank = f"^{WHITESPACE_CLASS}*\\z"
+    measures = ("hours_contributed", "performance_score", "feedback_rating")
+    rows = ["SELECT 'EXACT_DUPLICATE_ROWS' AS code, NULL AS column_name, "
+            "(SELECT count(*) FROM typed) - (SELECT count(*) FROM (SELECT DISTINCT * FROM typed)) AS cnt",
+            "SELECT 'ROWS_WITH_MISSING', NULL, count(*) FILTER (WHERE "
+            + " OR ".join(f"{c} IS NULL" for c in _ROSTER_ALL) + ") FROM typed"]
+    for c in _ROSTER_ALL:
+        m = f"(count(*) - count({c}))"
+        live = f"{m} < count(*)"
+        rows.append(f"SELECT 'EMPTY_COLUMN', '{c}', CASE WHEN {m} = count(*) THEN count(*) ELSE 0 END FROM typed")
+        rows.append(f"SELECT 'HIGH_MISSINGNESS', '{c}', CASE WHEN {live} AND 2 * {m} > count(*) THEN {m} ELSE 0 END "
+                    f"FROM typed")
+        rows.append(f"SELECT 'MISSING_VALUES', '{c}', CASE WHEN {live} AND 2 * {m} <= count(*) THEN {m} ELSE 0 END "
+                    f"FROM typed")
+        rows.append(f"SELECT 'CONSTANT_COLUMN', '{c}', CASE WHEN {live} AND count(DISTINCT {c}) = 1 THEN count({c}) "
+                    f"ELSE 0 END FROM typed")
+        if c in _ROSTER_TEXT:
+            rows.append(f"SELECT 'LEADING_TRAILING_WHITESPACE', '{c}', CASE WHEN {live} THEN "
+                        f"count(*) FILTER (WHERE regexp_matches({c}, '{edge}')) ELSE 0 END FROM typed")
+            rows.append(f"SELECT 'EMPTY_STRINGS', '{c}', CASE WHEN {live} THEN "
+                        f"count(*) FILTER (WHERE regexp_matches({c}, '{blank}')) ELSE 0 END FROM typed")
+        if c == "email":
+            rows.append(f"SELECT 'INVALID_EMAILS', '{c}', CASE WHEN {live} THEN count(*) FILTER (WHERE {c} IS NOT NULL "
+                        f"AND NOT regexp_matches({c}, '{EMAIL_SHAPE}')) ELSE 0 END FROM typed")
+        if c in measures:
+            rows.append(f"""SELECT 'IQR_OUTLIERS', '{c}', CASE WHEN {live} THEN (SELECT count(*) FROM typed,
+  (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3, count({c}) AS k FROM typed) q
+  WHERE q.k >= 2 AND q.q3 - q.q1 > 0 AND ({c} < q.q1 - 1.5 * (q.q3 - q.q1) OR {c} > q.q3 + 1.5 * (q.q3 - q.q1)))
+  ELSE 0 END FROM typed""")
+        if c == "volunteer_id":
+            rows.append(f"SELECT 'DUPLICATE_IDENTIFIERS', '{c}', CASE WHEN {live} THEN count({c}) - count(DISTINCT {c}) "
+                        f"ELSE 0 END FROM typed")
+    sev = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SEVERITY.items())
+    return f"""WITH typed AS ({TYPED_ROSTER_SQL}),
+r AS ({' UNION ALL '.join(rows)})
+SELECT code, CASE code {sev} END AS severity, column_name, cnt::BIGINT AS affected_count,
+  round(100.0 * cnt / (SELECT count(*) FROM typed), 2) AS affected_pct
+FROM r WHERE cnt > 0
+"""
+
+
+QUALITY_REPORT_SQL = _sql_quality_report()

@@ -15,10 +15,6 @@ from pyspark.sql.types import StringType
 from tidesheet.operators.quantiles import exact_quantiles
 
 
-def _lit_str(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def stack_rows(one_row: DataFrame, rows: list[list[tuple[str, Column | str]]], names: list[str]) -> DataFrame:
     """Turn a one-row DataFrame into one output row per entry of ``rows``.
 

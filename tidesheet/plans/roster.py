@@ -473,3 +473,38 @@ FROM r WHERE cnt > 0
 
 
 QUALITY_REPORT_SQL = _sql_quality_report()
+
+_SQL_ROSTER_NULLS = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in _ROSTER_ALL)
+
+QUALITY_SUMMARY_SQL = f"""
+WITH q AS ({QUALITY_REPORT_SQL}),
+typed AS ({TYPED_ROSTER_SQL}),
+t AS (SELECT count(*) AS n, {_SQL_ROSTER_NULLS} AS nulls FROM typed),
+d AS (SELECT count(*) AS dn FROM (SELECT DISTINCT * FROM typed))
+SELECT (SELECT count(*) FROM q)::BIGINT AS total_issues,
+  (SELECT count(*) FROM q WHERE severity = 'critical')::BIGINT AS critical_count,
+  (SELECT count(*) FROM q WHERE severity = 'warning')::BIGINT AS warning_count,
+  (SELECT count(*) FROM q WHERE severity = 'info')::BIGINT AS info_count,
+  CASE WHEN t.n = 0 THEN 100.0 ELSE round(100.0 * (1 - t.nulls / (t.n * {len(_ROSTER_ALL)})), 2) END AS completeness_pct,
+  (t.n - d.dn)::BIGINT AS duplicate_rows
+FROM t, d
+"""
+
+
+def _sql_top_issues() -> str:
+    from tidesheet.operators.quality import COLUMN_RULES, TABLE_RULES
+
+    cols = " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(_ROSTER_ALL))
+    rules = " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(TABLE_RULES + COLUMN_RULES))
+    return f"""
+WITH q AS ({QUALITY_REPORT_SQL}),
+o AS (SELECT *, CASE severity WHEN 'critical' THEN 0 WHEN 'warning' THEN 1 ELSE 2 END AS s,
+        CASE WHEN column_name IS NULL THEN 0 ELSE 1 END AS scope,
+        CASE column_name {cols} ELSE -1 END AS pos, CASE code {rules} END AS rule FROM q)
+SELECT CAST(row_number() OVER (ORDER BY s, scope, pos, rule) AS INTEGER) AS rank, code, severity, column_name,
+  affected_count
+FROM o QUALIFY rank <= 8
+"""
+
+
+TOP_ISSUES_SQL = _sql_top_issues()

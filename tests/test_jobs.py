@@ -147,3 +147,19 @@ def test_mapping_merge_is_idempotent(spark, sf_small):
     a = sheets.resolve_column_mappings(spark, sf_small)
     b = sheets.resolve_column_mappings(spark, sf_small)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_upload_types_like_parquet(spark, sf_small, tmp_path):
+    from tidesheet.sources.sheets import read_raw, type_sheet_csv
+
+    raw = read_raw(spark, sf_small, "donation_records")
+    path = str(tmp_path / "donations_csv")
+    (raw.write.option("header", True).option("escape", '"').option("nullValue", "")
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+    from_csv = type_sheet_csv(spark, path, "donation_records")
+    from_parquet = typed_donations(spark, sf_small)
+    cols = ["donation_ref", "amount", "donation_date", "is_recurring", "receipt_issued", "entered_at"]
+    a = from_csv.select(cols)
+    b = from_parquet.select(cols)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

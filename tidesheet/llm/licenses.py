@@ -64,8 +64,9 @@ def normalised(sentence: Column) -> Column:
 
 def sentences(text: Column) -> Column:
     """Sentences end at a line break or at ``.!?;:`` before a blank. A line of
-    40 characters or more without such an end goes on in the next line."""
-    unwrapped = F.regexp_replace(text, r"(?<=[^\n]{40})(?<![.!?;:])\r?\n[ \t#*/]*(?=\S)", " ")
+    30 characters or more without such an end goes on in the next line if that
+    begins in lower case."""
+    unwrapped = F.regexp_replace(text, r"(?<=[^\n]{30})(?<![.!?;:])\r?\n[ \t#*/]*(?=[a-z(])", " ")
     return F.split(unwrapped, r"(?<=[.!?;:])\s+|\n")
 
 

@@ -83,7 +83,7 @@ def sweep(urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
         best = max(fits, key=lambda r: len(r[1]), default=(None, None, None))  # of equal length: the closest host
         found.append(best[1])
         verdicts.append(best[2])
-    return urls.assign(rule=found, verdict=verdicts)[["_key", "host", "path", "rule", "verdict"]]
+    return pd.DataFrame({c: urls[c].tolist() for c in ("_key", "host", "path")} | {"rule": found, "verdict": verdicts}, dtype=object)
 
 
 def judge_urls(df: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", default: str = "allow",

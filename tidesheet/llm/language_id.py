@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidesheet.llm.linear import Ftrl, first_rows, softmax
+from tidesheet.llm.linear import Ftrl, some_rows, softmax
 
 FEATURES = 1 << 15
 CHUNK = 1 << 20
@@ -57,8 +57,8 @@ def identify_languages(df: DataFrame, learn_from: Column, key: str = "doc_id", t
     """One row per input row: ``key``, ``lang_pred`` and ``score``, the
     probability of the prediction.
 
-    Learns from rows where ``learn_from`` holds and ``lang`` is not null; from up
-    to ``per_language`` of each language for the weights (one in five of them for
+    Learns from rows where ``learn_from`` holds and ``lang`` is not null; from
+    about ``per_language`` of each language for the weights (one in five of them for
     the temperature). Predictions use the text alone. A text that is null or has
     no letter gets ``und`` with score 0, and so does every text if there is
     nothing to learn from. Repeated rows are predicted alike, an empty table
@@ -86,7 +86,7 @@ def identify_languages(df: DataFrame, learn_from: Column, key: str = "doc_id", t
             v = [_vector(t, idf) for t in b["text"]]
             yield pd.DataFrame({"key": b["key"], "lang": b["lang"], "at": [a.astype("int32") for a, _ in v], "x": [x for _, x in v]})
 
-    some = F.broadcast(first_rows(known.select(key, lang), key, per_language, lang).select(key).distinct())
+    some = F.broadcast(some_rows(known.select(key, lang), key, per_language, lang).select(key).distinct())
     rows = (known.join(some, key, "left_semi").select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
             .mapInPandas(vectors, f"key {kind}, lang string, at array<int>, x array<double>").toPandas())
     langs = sorted(rows["lang"].unique())

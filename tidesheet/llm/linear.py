@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,8 +36,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
-def first_rows(df: DataFrame, key: str, per_group: int, group: str) -> DataFrame:
-    """Up to ``per_group`` rows of each ``group`` in a fixed pseudorandom order;
-    most rows are dropped before the shuffle."""
-    order = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(7), key), key)
-    return df.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= per_group).drop("_nth")
+def some_rows(df: DataFrame, key: str, per_group: int, group: str) -> DataFrame:
+    """About ``per_group`` rows of each ``group`` (all, if it has fewer), chosen
+    by a hash of ``key``. The groups must be few; nothing but their counts is
+    shuffled."""
+    sizes = df.groupBy(group).count().collect()
+    share = F.lit(0.0)
+    for value, n in sizes:
+        share = F.when(F.col(group).eqNullSafe(F.lit(value)), min(1.0, per_group / n)).otherwise(share)
+    return df.where(F.pmod(F.xxhash64(F.lit(7), key), F.lit(1 << 30)) < share * (1 << 30))

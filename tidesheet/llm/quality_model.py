@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidesheet.llm.linear import Ftrl, first_rows
+from tidesheet.llm.linear import Ftrl, some_rows
 
 WORDS = 1 << 18
 SHAPES = 64
@@ -61,46 +61,37 @@ def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.0), float(w[1])
 
 
-def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int, share: float) -> list[tuple[np.ndarray, float, float]]:
+def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int, sure: float) -> list[tuple[np.ndarray, float, float]]:
     """(weights, slope, offset) of each view. ``labels`` is 0 or 1, or -1 for the
-    unlabelled pool, of which ``share`` is exchanged per round."""
-    labelled = np.flatnonzero(labels >= 0)
+    unlabelled pool. After each round a view labels those documents of the pool
+    for the other whose calibrated probability of either label is ``sure``."""
+    labelled, pool = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
     kept_out, training = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    pool = [set(np.flatnonzero(labels < 0)) for _ in views]
-    models = [Ftrl(WORDS + SHAPES, 2, rate=0.1, l1=0.5, l2=1.0) for _ in views]
-    news = [[(i, int(labels[i])) for i in training] for _ in views]
-    good = labels[training].mean()
+    lessons = [{int(i): int(labels[i]) for i in training} for _ in views]
+    models = [Ftrl(WORDS + SHAPES, 2, rate=0.05, l1=2.0, l2=1.0) for _ in views]
     for nth in range(rounds + 1):
-        for model, rows, new in zip(models, views, news):
-            for _ in range(1 if nth else 2):
-                for i, y in new:
-                    model.learn(rows[i], np.ones(len(rows[i])), y)
-        news = [[] for _ in views]
-        for v, (model, rows) in enumerate(zip(models, views)):
-            weights, other = np.diff(model.weights(), axis=1)[:, 0], 1 - v
-            left = np.array(sorted(pool[other]), int)
-            take = int(share * (labels < 0).sum())
-            order = left[np.argsort(_logits(weights, [rows[i] for i in left]), kind="stable")] if len(left) else left
-            bad = round(take * (1 - good))
-            sure = [(i, 0) for i in order[:bad]] + [(i, 1) for i in order[len(order) - min(take - bad, max(len(order) - bad, 0)):]]
-            news[other] = sure
-            pool[other] -= {i for i, _ in sure}
-    out = []
-    for model, rows in zip(models, views):
-        weights = np.diff(model.weights(), axis=1)[:, 0].astype(np.float32)
-        out.append((weights, *_calibration(_logits(weights, [rows[i] for i in kept_out]), labels[kept_out])))
-    return out
+        learned = []
+        for model, rows, lesson in zip(models, views, lessons):
+            for _ in range(1 if nth else 3):
+                for i in sorted(lesson):
+                    model.learn(rows[i], np.ones(len(rows[i])), lesson[i])
+            weights = np.diff(model.weights(), axis=1)[:, 0].astype(np.float32)
+            learned.append((weights, *_calibration(_logits(weights, [rows[i] for i in kept_out]), labels[kept_out])))
+        for v, (weights, slope, offset) in enumerate(learned):
+            p = 1 / (1 + np.exp(-np.clip(slope * _logits(weights, [views[v][i] for i in pool]) + offset, -30, 30)))
+            lessons[1 - v] |= {int(i): int(x > 0.5) for i, x in zip(pool, p) if max(x, 1 - x) >= sure}
+    return learned
 
 
 def score_quality(df: DataFrame, labels: DataFrame, meta: DataFrame, key: str = "doc_id", text: str = "text",
-                  own_meta: tuple[str, ...] = ("source", "lang"), sample_rows: int = 6000, rounds: int = 3,
-                  share: float = 0.1) -> DataFrame:
+                  own_meta: tuple[str, ...] = ("source", "lang"), sample_rows: int = 6000, rounds: int = 2,
+                  sure: float = 0.97) -> DataFrame:
     """One row per input row: ``key``, ``score`` (the probability that the
     document is good), ``kept`` (``score`` of at least one half), and the logits
     ``text_logit`` and ``meta_logit`` of the two views.
 
     ``labels`` has ``key`` and ``good`` (0 or 1, null rows ignored); ``meta`` adds
-    string columns by ``key``, one row each. The classifiers learn from up to
+    string columns by ``key``, one row each. The classifiers learn from about
     ``sample_rows`` documents of each label and of the unlabelled ones; all
     documents are scored by their whole text. Null and empty texts are scored by
     their length and metadata, null metadata is a value of its own, and without
@@ -114,7 +105,7 @@ def score_quality(df: DataFrame, labels: DataFrame, meta: DataFrame, key: str =
     described = narrow.select(key, F.concat_ws("\n", *map(entry, (*own_meta, *extra))).alias("meta"))
     marks = labels.where("good is not null").groupBy(key).agg(F.min("good").cast("int").alias("good"))
     marked = described.join(marks, key, "left").withColumn("good", F.coalesce("good", F.lit(-1)))
-    some = F.broadcast(first_rows(marked, key, sample_rows, "good").dropDuplicates([key]))
+    some = F.broadcast(some_rows(marked, key, sample_rows, "good").dropDuplicates([key]))
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -130,7 +121,7 @@ def score_quality(df: DataFrame, labels: DataFrame, meta: DataFrame, key: str =
         # the sample holds as many good as bad ones; the offset puts back their shares among all labels
         counts = dict(marks.groupBy("good").count().collect())
         shift = np.log(counts[1] / counts[0]) - np.log((good == 1).sum() / (good == 0).sum())
-        (by_text, a, b), (by_meta, c, d) = co_train(views, good, rounds, share)
+        (by_text, a, b), (by_meta, c, d) = co_train(views, good, rounds, sure)
         prior = np.log((good == 1).sum() / (good == 0).sum())
     else:
         by_text = by_meta = np.zeros(WORDS + SHAPES, np.float32)

@@ -7,11 +7,8 @@ and restart:
 
 * file sinks (append) record committed files in their own log, so a replayed
   micro-batch never adds rows twice;
-* ``foreachBatch`` sinks write each micro-batch's rows tagged with its batch
-  id; a replay rewrites identical rows, and readers collapse them.
-
-Event-time columns of the logs are ``timestamp_ntz``; watermarks need
-``timestamp``, so a cast copy (``_event_time``) carries the watermark.
+* ``foreachBatch`` sinks write each micro-batch to partitions of its own batch
+  id; a replay overwrites them, so running a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -19,14 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidesheet.functions import parse_rating
 from tidesheet.operators.charts import period_end
 from tidesheet.sources.sheets import DONATION_SHEET, FEEDBACK, SHIFT_LOG, type_donations
 
-# Arrivals later than this after the newest arrival seen are treated as new
-# shifts again (their copies could no longer be recognised).
-DEDUP_DELAY = "1 day"
+SHIFT_TABLE = StructType([*SHIFT_LOG.fields]).add("ingest_date", "date").add("batch_id", "long")
 
 
 def _read_stream(spark: SparkSession, source_dir: str, schema, max_files: int) -> DataFrame:
@@ -40,35 +36,45 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _unique_shifts(stream: DataFrame) -> DataFrame:
-    """Re-sent shifts dropped: copies of a shift are identical and arrive
-    together, so the dedup state of a shift can expire a day of arrivals
-    later. State stays bounded by one day of traffic."""
-    return (stream.withColumn("_event_time", F.col("logged_at").cast("timestamp"))
-            .withWatermark("_event_time", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["shift_id"])
-            .drop("_event_time"))
+def _add_new_shifts(batch: DataFrame, batch_id: int, table_dir: str, monthly: bool = False) -> None:
+    """Add the shifts of a batch that the table at ``table_dir`` lacks.
+
+    Copies of a shift are identical and so share their ingest date: only the
+    stored partitions of the batch's dates are searched, whatever the order in
+    which the dates arrive. The batch's own folder is left out and overwritten.
+    ``monthly`` puts the first of the month in place of the date, for few folders."""
+    day = F.trunc("logged_at", "month") if monthly else F.to_date("logged_at")
+    new = batch.dropDuplicates(["shift_id"]).withColumn("ingest_date", day).persist()
+    dates = [r[0] for r in new.select("ingest_date").distinct().collect()]
+    stored = read_shift_table(batch.sparkSession, table_dir, "batch_id").where(
+        F.col("ingest_date").isin(dates) & (F.col("batch_id") != batch_id))
+    (new.join(stored, ["ingest_date", "shift_id"], "left_anti").select(*SHIFT_LOG.names, "ingest_date")
+     .hint("rebalance", "ingest_date")  # one file a date, several tasks for a large one
+     .write.mode("overwrite").partitionBy("ingest_date").parquet(f"{table_dir}/batch_id={batch_id}"))
+    new.unpersist()
+
+
+def _shift_table(spark: SparkSession, table_dir: str) -> None:
+    """Make the folder of a shift table that has no rows yet."""
+    spark.createDataFrame([], SHIFT_TABLE).write.mode("append").partitionBy("batch_id", "ingest_date").parquet(table_dir)
 
 
 # --- shift log -> deduplicated shift table ------------------------------------------
 
 def ingest_shifts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                   max_files: int = 1) -> StreamingQuery:
-    """Append each new shift once to a table partitioned by ingest_date (the
-    date of logged_at). Processes what has arrived, then stops; run again to
-    pick up later arrivals."""
-    shifts = _unique_shifts(_read_stream(spark, source_dir, SHIFT_LOG, max_files))
-    # one writer per ingest date and batch keeps the partition folders to few files
-    out = shifts.withColumn("ingest_date", F.to_date("logged_at")).repartition("ingest_date")
-    q = (out.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint_dir).partitionBy("ingest_date")
-         .trigger(availableNow=True).start(table_dir))
+    """Add each new shift once to a table partitioned by ingest_date (the date
+    of logged_at), however late it arrives. Processes what has arrived, then
+    stops; run again to pick up later arrivals."""
+    _shift_table(spark, table_dir)
+    q = (_read_stream(spark, source_dir, SHIFT_LOG, max_files).writeStream
+         .foreachBatch(lambda batch, batch_id: _add_new_shifts(batch, batch_id, table_dir))
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return _run(q)
 
 
-def read_shift_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    cols = [f.name for f in SHIFT_LOG.fields] + ["ingest_date"]
-    return spark.read.parquet(table_dir).select(*cols)
+def read_shift_table(spark: SparkSession, table_dir: str, *more: str) -> DataFrame:
+    return spark.read.schema(SHIFT_TABLE).parquet(table_dir).select(*[f.name for f in SHIFT_LOG.fields], "ingest_date", *more)
 
 
 # --- shift log -> weekly hours per campaign -------------------------------------------
@@ -77,32 +83,28 @@ def weekly_hours(spark: SparkSession, source_dir: str, updates_dir: str, checkpo
                  max_files: int = 1) -> StreamingQuery:
     """Keep weekly hours per campaign current as shifts arrive.
 
-    Each micro-batch of newly seen shifts is reduced to partial sums per
-    (campaign_id, week_end, volunteer_id) and appended to ``updates_dir``
-    tagged with the batch id. Late shifts (weeks after their start) simply
-    add to their week's partials; nothing is dropped for lateness. The
-    volunteer grain keeps distinct-volunteer counts exact when partials of
-    different batches are combined.
+    Each micro-batch first adds its new shifts to a table under ``updates_dir``,
+    then reduces what it added to sums per (campaign_id, week_end, volunteer_id),
+    stored under its batch id. Late shifts add to their week; the volunteer grain
+    keeps distinct-volunteer counts exact when batches are combined.
     """
-    shifts = _unique_shifts(_read_stream(spark, source_dir, SHIFT_LOG, max_files))
+    _shift_table(spark, f"{updates_dir}/shifts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.groupBy("campaign_id", period_end(F.to_date("shift_start"), "week").alias("week_end"),
-                              "volunteer_id")
-                .agg(F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"), F.count(F.lit(1)).alias("shifts"))
-                .withColumn("batch_id", F.lit(batch_id)))
-        part.write.mode("append").parquet(updates_dir)
-
-    q = (shifts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
+        _add_new_shifts(batch, batch_id, f"{updates_dir}/shifts", monthly=True)
+        added = read_shift_table(batch.sparkSession, f"{updates_dir}/shifts", "batch_id").where(F.col("batch_id") == batch_id)
+        part = (added.groupBy("campaign_id", period_end(F.to_date("shift_start"), "week").alias("week_end"), "volunteer_id")
+                .agg(F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"), F.count(F.lit(1)).alias("shifts")))
+        part.write.mode("overwrite").parquet(f"{updates_dir}/hours/batch_id={batch_id}")
+
+    q = (_read_stream(spark, source_dir, SHIFT_LOG, max_files).writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     return _run(q)
 
 
 def read_weekly_hours(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """Weekly totals from the partials: a replayed batch's identical rows are
-    collapsed, then partials are summed per volunteer and per week."""
-    p = spark.read.parquet(updates_dir).distinct()
-    per_vol = p.groupBy("campaign_id", "week_end", "volunteer_id").agg(
+    """Weekly totals: the batches' sums are added per volunteer and per week."""
+    per_vol = spark.read.parquet(f"{updates_dir}/hours").groupBy("campaign_id", "week_end", "volunteer_id").agg(
         F.sum("hours").alias("hours"), F.sum("shifts").alias("shifts"))
     return (per_vol.groupBy("campaign_id", "week_end")
             .agg(F.sum("hours").alias("total_hours"), F.sum("shifts").cast("long").alias("shift_count"),
@@ -160,15 +162,15 @@ def rating_value(c):
 def rating_counts(spark: SparkSession, source_dir: str, updates_dir: str, checkpoint_dir: str,
                   max_files: int = 1) -> StreamingQuery:
     """Running response counts per (campaign_id, rating_value). A streaming
-    aggregation in update mode: each micro-batch appends the changed counts
-    with its batch id; the newest count per key is current. The state holds
+    aggregation in update mode: each micro-batch stores the changed counts under
+    its batch id; the newest count per key is current. The state holds
     one counter per campaign and rating value."""
     fb = _read_stream(spark, source_dir, FEEDBACK, max_files)
     counts = fb.groupBy("campaign_id", rating_value(F.col("rating")).alias("rating_value")).agg(
         F.count(F.lit(1)).alias("responses"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_dir)
+        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
 
     q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -176,7 +178,7 @@ def rating_counts(spark: SparkSession, source_dir: str, updates_dir: str, checkp
 
 
 def read_latest_counts(spark: SparkSession, updates_dir: str) -> DataFrame:
-    u = spark.read.parquet(updates_dir).distinct()
+    u = spark.read.parquet(updates_dir)
     w = Window.partitionBy("campaign_id", "rating_value").orderBy(F.col("batch_id").desc())
     return (u.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
             .select("campaign_id", "rating_value", F.col("responses").cast("long")))

@@ -99,46 +99,45 @@ def apply_mapping(df: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame
     return df.select(*[F.col(c).alias(f) for c, f in finals])
 
 
-# --- Standard-field vocabulary: (field, expected type, aliases), in the
-# order the matcher tries them; the first matching field wins.
-STANDARD_FIELDS = (
-    ("volunteer_id", "identifier", ("volunteer id", "id", "identifier", "record id", "uuid")),
-    ("external_id", "identifier", ("external id", "reference id")),
-    ("full_name", "text", ("volunteer name", "name", "full name")),
-    ("first_name", "text", ("first name", "given name")),
-    ("last_name", "text", ("last name", "surname", "family name")),
-    ("email", "text", ("email address", "email", "e-mail")),
-    ("phone", "text", ("mobile number", "phone", "phone number", "mobile", "contact number")),
-    ("gender", "categorical", ("gender", "sex")),
-    ("date_of_birth", "datetime", ("dob", "date of birth", "birth date")),
-    ("address", "text", ("address", "street", "street address")),
-    ("city", "text", ("city", "town")),
-    ("state", "text", ("state", "province", "region")),
-    ("country", "text", ("country",)),
-    ("zip_code", "text", ("zip", "zip code", "postal code", "postcode")),
-    ("join_date", "datetime", ("joining date", "join date", "date joined")),
-    ("volunteer_status", "categorical", ("volunteer status", "status")),
-    ("hours_contributed", "float", ("hours contributed", "participation hours", "hours logged",
-                                    "volunteer hours", "hours")),
-    ("skills", "text", ("skills", "expertise")),
-    ("campaign_name", "text", ("campaign", "campaign name")),
-    ("event_name", "text", ("event", "event name")),
-    ("start_date", "datetime", ("start date",)),
-    ("end_date", "datetime", ("end date",)),
-    ("donation_amount", "float", ("amount donated", "donation", "donation amount", "amount")),
-    ("donation_date", "datetime", ("donation date", "date donated")),
-    ("amount_raised", "float", ("funds raised", "amount raised")),
-    ("donor_type", "categorical", ("donor type", "donor category")),
-    ("internship_role", "text", ("role", "internship role", "position")),
-    ("department", "categorical", ("department", "team")),
-    ("performance_score", "float", ("score", "performance score", "rating")),
-    ("feedback_rating", "float", ("rating", "feedback", "satisfaction")),
-    ("social_handle", "text", ("social", "twitter", "instagram", "linkedin", "handle")),
-    ("notes", "text", ("notes", "comments", "description")),
-)
-
-# Names too generic to map automatically: a match on them is only suggested.
-AMBIGUOUS_TERMS = ("name", "location", "status", "date", "amount", "score", "id")
+# Standard fields and the headers, as staff type them, that mean each of them.
+# Where a header fits two fields, the first one is suggested.
+FIELD_HEADERS = {
+    "address": "address, home address, street",
+    "amount_raised": "funds raised, total raised",
+    "campaign_name": "campaign, appeal",
+    "city": "city, town, location",
+    "country": "country",
+    "date_of_birth": "birth date, birthday, dob",
+    "department": "department, team",
+    "donation_amount": "amount, amount donated, donation amount inr, gift amount",
+    "donation_date": "date, date of gift, donation date",
+    "donor_type": "donor category, type of donor",
+    "email": "e mail, email, email id",
+    "end_date": "end date, ends on",
+    "event_name": "event, event title",
+    "external_id": "ref no, reference, uuid",
+    "feedback_rating": "feedback, rating, satisfaction",
+    "first_name": "first name, given name",
+    "full_name": "name, volunteer name",
+    "gender": "gender, sex",
+    "hours_contributed": "hours, hours logged, participation hours, volunteer hours",
+    "internship_role": "position, role",
+    "join_date": "date joined, joined on, joining date",
+    "last_name": "last name, surname",
+    "notes": "comments, description, notes, remarks",
+    "performance_score": "performance, score",
+    "phone": "contact number, mobile, phone, telephone",
+    "skills": "expertise, skills",
+    "social_handle": "instagram, linkedin, twitter",
+    "start_date": "start date, starts on",
+    "state": "province, region, state",
+    "volunteer_id": "id, record id, volunteer no",
+    "volunteer_status": "status",
+    "zip_code": "pin code, postal code, zip",
+}
+
+# Headers that say too little to map a column without asking.
+VAGUE_HEADERS = ("amount", "date", "hours", "id", "location", "name", "position", "rating", "role", "score", "status")
 
 # Aliases longer than this may match when contained in a header.
 CONTAINED_ALIAS_MIN_LEN = 5
@@ -146,27 +145,24 @@ CONTAINED_ALIAS_MIN_LEN = 5
 
 def vocabulary(spark: SparkSession) -> DataFrame:
     """The vocabulary as rows: (field, field_order, alias, alias_order)."""
-    rows = []
-    for i, (field, _typ, aliases) in enumerate(STANDARD_FIELDS):
-        for j, a in enumerate(aliases):
-            rows.append((field, i, a.lower().strip(), j))
+    rows = [(field, i, header, j) for i, (field, headers) in enumerate(FIELD_HEADERS.items())
+            for j, header in enumerate(headers.split(", "))]
     return spark.createDataFrame(rows, "field string, field_order int, alias string, alias_order int")
 
 
 def suggest_mappings(headers: DataFrame, name_col: str = "original_name") -> DataFrame:
     """Suggested standard field and status ('mapped' / 'keep') per header.
 
-    Tier 1: the normalised header equals a field name. Tier 2: the lower-cased
-    trimmed header, or its normalised form, equals an alias (or the alias's
-    normalised form). Tier 3: an alias longer than four characters is
-    contained in the lower-cased header (status always 'keep'). Ambiguous
-    names only reach 'keep'. Earlier tiers win, then vocabulary order.
+    Tier 1: the normalised header equals a field name. Tier 2: the normalised
+    header equals the normalised form of an alias. Tier 3: an alias longer than four characters is
+    contained in the lower-cased header (status always 'keep'). Vague
+    headers only reach 'keep'. Earlier tiers win, then vocabulary order.
     The vocabulary is a fixed table of a few hundred rows, broadcast to the
     headers; tier 3 is a broadcast non-equi join on ``contains``.
     """
     spark = headers.sparkSession
     vocab = vocabulary(spark)
-    amb = F.array(*[F.lit(a) for a in AMBIGUOUS_TERMS])
+    amb = F.array(*[F.lit(a) for a in VAGUE_HEADERS])
     h = headers.withColumn("_clean", trim_ws(F.lower(F.col(name_col))))
     # The suggestion depends only on the header text: match each distinct text once.
     names = h.select("_clean").distinct().withColumn("_norm", normalize_header(F.col("_clean")))
@@ -175,7 +171,7 @@ def suggest_mappings(headers: DataFrame, name_col: str = "original_name") -> Dat
           .select("_clean", "field", F.lit(1).alias("tier"), "field_order", F.lit(0).alias("alias_order"),
                   F.when(F.array_contains(amb, F.col("_norm")), "keep").otherwise("mapped").alias("status")))
     v2 = vocab.withColumn("alias_norm", normalize_header(F.col("alias")))
-    t2 = (names.join(F.broadcast(v2), (F.col("_clean") == F.col("alias")) | (F.col("_norm") == F.col("alias_norm")))
+    t2 = (names.join(F.broadcast(v2), F.col("_norm") == F.col("alias_norm"))
           .select("_clean", "field", F.lit(2).alias("tier"), "field_order", "alias_order",
                   F.when(F.array_contains(amb, F.col("alias")), "keep").otherwise("mapped").alias("status")))
     v3 = vocab.where(F.length("alias") >= CONTAINED_ALIAS_MIN_LEN)

@@ -3,8 +3,9 @@ resolution of users' mapping edits into a persistent mapping table."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidesheet.operators.mapping import normalize_headers, resolve_mappings, suggest_mappings
 from tidesheet.sources.sheets import read_raw, sql_trim
@@ -31,34 +32,20 @@ def suggest_column_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_column_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sheet columns with their deciding (latest) edit applied, merged into
-    the workspace's column-mapping table.
+    """Sheet columns with their deciding (latest) edit applied.
 
-    The merge keeps, per (upload_id, position), the entry whose deciding edit
-    is latest (edited_at, then edit_id), so re-running with the same edits
-    leaves the table as it was and older edits never overwrite newer ones.
+    The edits are merged into a stored table of their own for each ``base_dir``,
+    one row per edit, so running again with the same edits changes nothing.
+    Names, clashes and rejected uploads always follow from all merged edits; the
+    resulting column mappings are stored beside them.
     """
     cols = read_raw(spark, base_dir, "sheet_columns")
     edits = read_raw(spark, base_dir, "mapping_edits")
-    resolved = resolve_mappings(cols, edits)
-    decided = (edits.groupBy("upload_id", "position")
-               .agg(F.max(F.struct("edited_at", "edit_id")).alias("decided_by")))
-    fresh = resolved.join(decided, ["upload_id", "position"], "left")
-    root = metadata_table_root(spark, "column_mappings")
-    current = read_latest(spark, root)
-    if current is not None:
-        both = current.unionByName(fresh)
-        merged = (both.groupBy("upload_id", "position")
-                  .agg(F.max_by(F.struct(*[c for c in fresh.columns if c not in ("upload_id", "position")]),
-                                F.coalesce(F.col("decided_by"),
-                                           F.struct(F.lit(None).cast("timestamp_ntz").alias("edited_at"),
-                                                    F.lit(None).cast("long").alias("edit_id")))).alias("m"))
-                  .select("upload_id", "position", "m.*"))
-    else:
-        merged = fresh
-    stored = write_version(merged, root)
-    return stored.select("upload_id", "position", "original_name", "action", "final_name", "duplicate_name",
-                         "upload_rejected", "edit_count")
+    root = metadata_table_root(spark, f"column_mappings/{sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}")
+    earlier = read_latest(spark, f"{root}/edits")
+    if earlier is not None:
+        edits = earlier.unionByName(edits).dropDuplicates(["edit_id"])
+    return write_version(resolve_mappings(cols, write_version(edits, f"{root}/edits")), f"{root}/columns")
 
 
 RESOLVE_COLUMN_MAPPINGS_SQL = f"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidesheet.functions import parse_date, parse_decimal, parse_flag_or_number, parse_rating, title_case, trim_ws
-from tidesheet.functions.pii import EMAIL_PATTERN, PHONE_PATTERN, holds_pii, is_sensitive_column
+from tidesheet.functions.pii import EMAIL_PATTERN, PHONE_PATTERN, holds_pii, is_personal_column
 from tidesheet.operators.charts import histogram, top_k_with_other
 from tidesheet.operators.cleaning import (
     CleaningPlan, CleaningPlanError, MissingRule, OutlierRule, apply_plan,
@@ -20,26 +20,25 @@ from tidesheet.operators.quantiles import exact_quantiles, values_at_ranks
 
 
 @pytest.fixture(scope="module")
-def volunteers(spark):
-    rows = [("V001", 25, 8.5, "A", "2023-01-01"), ("V002", 30, 9.0, "B", "2023-01-15"),
-            ("V003", 22, 7.5, "A", "2023-02-01"), ("V004", 45, 9.5, "C", "2023-02-15"),
-            ("V005", 30, 8.0, "B", "2023-03-01")]
-    return spark.createDataFrame(rows, "volunteer_id string, age bigint, score double, category string, "
-                                       "date_joined string")
-
-
-def test_filters(volunteers):
-    assert apply_filters(volunteers, [Filter("age", "gt", 26)]).count() == 3
-    assert apply_filters(volunteers, [Filter("category", "in", ["A", "B"])]).count() == 4
-    assert apply_filters(volunteers, [Filter("age", "between", [25, 30])]).count() == 3
-    assert apply_filters(volunteers, [Filter("date_joined", "on_or_after", "2023-02-01")]).count() == 3
-    assert volunteers.agg(F.sum("age")).first()[0] == 152
-    assert apply_filters(volunteers, [Filter("category", "equals", "A"), Filter("age", "gt", 24)]) \
-        .agg(F.sum("age")).first()[0] == 25
-    with pytest.raises(FilterError):
-        apply_filters(volunteers, [Filter("missing_column", "equals", 1)])
-    with pytest.raises(FilterError):
-        apply_filters(volunteers, [Filter("age", "roughly", 1)])
+def gifts(spark):
+    return spark.createDataFrame(
+        [("G1", 100, "Card", "2024-01-05"), ("G2", 250, "UPI", "2024-02-10"), ("G3", 250, "Cash", "2024-02-11"),
+         ("G4", 900, "UPI", "2024-04-01"), ("G5", None, None, None)], "ref string, amount int, mode string, day string")
+
+
+@pytest.mark.parametrize("column, op, value, refs", [
+    ("amount", "gt", 250, "G4"), ("amount", "gte", 250, "G2 G3 G4"), ("amount", "lt", 250, "G1"), ("amount", "lte", 250, "G1 G2 G3"),
+    ("amount", "between", [100, 250], "G1 G2 G3"), ("mode", "in", ["UPI", "Cash"], "G2 G3 G4"), ("mode", "equals", "UPI", "G2 G4"),
+    ("day", "on_or_after", "2024-02-11", "G3 G4"), ("day", "on_or_before", "2024-02-10", "G1 G2")])
+def test_filters(gifts, column, op, value, refs):
+    assert sorted(r.ref for r in apply_filters(gifts, [Filter(column, op, value)]).collect()) == refs.split()
+
+
+def test_filters_combine_and_refuse(gifts):
+    assert [r.ref for r in apply_filters(gifts, [Filter("mode", "equals", "UPI"), Filter("amount", "lt", 500)]).collect()] == ["G2"]
+    for wrong in (Filter("colour", "equals", 1), Filter("amount", "near", 1)):
+        with pytest.raises(FilterError):
+            apply_filters(gifts, [wrong])
 
 
 def test_null_semantics_of_filters(spark):
@@ -50,45 +49,45 @@ def test_null_semantics_of_filters(spark):
     assert apply_filters(df, [Filter("x", "contains", "A")]).count() == 1
 
 
+def _plan(**kw):
+    return CleaningPlan(trim_whitespace=False, empty_to_null=False, **kw)
+
+
 @pytest.fixture(scope="module")
-def dirty(spark):
-    rows = [(" foo ", 10.0, True), ("", 20.0, False), ("foo", 30.0, True), ("foo", 40.0, True),
-            ("bar", 50.0, False), (None, None, None), ("baz", 1000.0, True)]
-    return spark.createDataFrame(rows, "A string, B double, C boolean")
+def shifts(spark):
+    rows = [(1, " Pune", 2.0), (2, "Pune", 4.0), (3, "Pune", 4.0), (4, "Delhi", 6.0), (5, "", 5.0), (6, None, None), (7, "Agra", 400.0)]
+    return spark.createDataFrame(rows, "n int, place string, hours double")
 
 
-def _plan(**kw):
-    return CleaningPlan(trim_whitespace=False, empty_to_null=False, **kw)
+def _cleaned(df, column, plan):
+    return {r.n: r[column] for r in apply_plan(df, plan).collect()}
 
 
-def test_cleaning_rules(dirty):
-    b = [r["B"] for r in apply_plan(dirty, _plan(missing_rules=(MissingRule("B", "mean"),))).collect()]
-    assert 190 < b[5] < 192
-    b = [r["B"] for r in apply_plan(dirty, _plan(missing_rules=(MissingRule("B", "median"),))).collect()]
-    assert b[5] == 35.0
-    a = [r["A"] for r in apply_plan(dirty, _plan(missing_rules=(MissingRule("A", "mode"),))).collect()]
-    assert a[5] == "foo"
-    a = [r["A"] for r in apply_plan(dirty, _plan(missing_rules=(MissingRule("A", "custom", "CUSTOM"),))).collect()]
-    assert a[5] == "CUSTOM"
-    assert apply_plan(dirty, _plan(missing_rules=(MissingRule("B", "drop"),))).count() == 6
-    a = [r["A"] for r in apply_plan(dirty, _plan(case_rules=(("A", "upper"),))).collect()]
-    assert a[2] == "FOO"
-    b = [r["B"] for r in apply_plan(dirty, _plan(outlier_rules=(OutlierRule("B", "cap_iqr", 1.5),))).collect()]
-    assert b[6] < 1000
-    assert apply_plan(dirty, _plan(outlier_rules=(OutlierRule("B", "remove", 1.5),))).count() == 6
-    trimmed = [r["A"] for r in apply_plan(dirty, CleaningPlan()).collect()]
-    assert trimmed[0] == "foo" and trimmed[1] is None and trimmed[5] is None
-
-
-def test_cleaning_plan_validation(dirty):
-    with pytest.raises(CleaningPlanError):
-        apply_plan(dirty, _plan(missing_rules=(MissingRule("UNKNOWN_COL", "mean"),)))
-    with pytest.raises(CleaningPlanError):
-        apply_plan(dirty, _plan(missing_rules=(MissingRule("B", "bad_strategy"),)))
-    with pytest.raises(CleaningPlanError):
-        apply_plan(dirty, _plan(missing_rules=(MissingRule("A", "mean"),)))
+def test_missing_values_are_filled(shifts):
+    fill = lambda column, *rule: _cleaned(shifts, column, _plan(missing_rules=(MissingRule(column, *rule),)))
+    assert fill("hours", "mean")[6] == pytest.approx(421 / 6)
+    assert fill("hours", "median")[6] == 4.5
+    assert fill("hours", "zero")[6] == 0
+    assert fill("place", "mode")[6] == "Pune"
+    assert fill("place", "custom", "elsewhere")[6] == "elsewhere"
+    assert 6 not in fill("hours", "drop")
+
+
+def test_text_and_outlier_rules(shifts):
+    assert _cleaned(shifts, "place", _plan(case_rules=(("place", "upper"),)))[4] == "DELHI"
+    tidy = _cleaned(shifts, "place", CleaningPlan())
+    assert tidy[1] == "Pune" and tidy[5] is None and tidy[6] is None
+    capped = _cleaned(shifts, "hours", _plan(outlier_rules=(OutlierRule("hours", "cap_iqr", 1.5),)))
+    assert capped[7] < 10 and capped[2] == 4
+    assert set(_cleaned(shifts, "hours", _plan(outlier_rules=(OutlierRule("hours", "remove", 1.5),)))) == {1, 2, 3, 4, 5, 6}
+
+
+@pytest.mark.parametrize("rules", [
+    {"missing_rules": (MissingRule("colour", "mean"),)}, {"missing_rules": (MissingRule("hours", "guess"),)},
+    {"missing_rules": (MissingRule("place", "mean"),)}, {"outlier_rules": (OutlierRule("hours", "cap_iqr", -2.0),)}])
+def test_impossible_plans_are_refused(shifts, rules):
     with pytest.raises(CleaningPlanError):
-        apply_plan(dirty, _plan(outlier_rules=(OutlierRule("B", "cap_iqr", -1.0),)))
+        apply_plan(shifts, _plan(**rules))
 
 
 def test_cleaning_edge_cases(spark):
@@ -184,8 +183,10 @@ def test_pii_patterns_match_python_re(spark):
 
 
 def test_sensitive_columns_and_mapping(spark):
-    assert is_sensitive_column("donor_email") and is_sensitive_column("volunteerId")
-    assert not is_sensitive_column("donor_segment") and not is_sensitive_column("events_attended")
+    gone = "volunteer_id full_name email phone date_of_birth zip_code social_handle notes donorEmail"
+    stay = ("gender join_date city state country volunteer_status hours_contributed skills department internship_role "
+            "performance_score feedback_rating events_attended retained")
+    assert all(map(is_personal_column, gone.split())) and not any(map(is_personal_column, stay.split()))
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert apply_mapping(df, {"a": "x", "b": None}).columns == ["x", "c"]
     with pytest.raises(MappingError):

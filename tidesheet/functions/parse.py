@@ -53,8 +53,9 @@ def _timestamp(y: Column, m: Column, d: Column, hh: Column | None = None, mm: Co
     """timestamp_ntz from parts; impossible dates (month 13, 30 February,
     year 0 month 0) give null. No time zone is involved at any step."""
     zero = F.lit(0)
-    return F.try_make_timestamp_ntz(y, m, d, hh if hh is not None else zero, mm if mm is not None else zero,
+    made = F.try_make_timestamp_ntz(y, m, d, hh if hh is not None else zero, mm if mm is not None else zero,
                                     ss if ss is not None else zero)
+    return made if ss is None else F.when(ss < 60, made)  # second 60 would count as the next minute
 
 
 def parse_date(c: Column) -> Column:
@@ -119,7 +120,7 @@ def parse_rating(c: Column) -> Column:
     word = F.lit(None).cast("int")
     for k, v in RATING_WORDS.items():
         word = F.when(t == k, F.lit(v)).otherwise(word)
-    whole = F.when(t.rlike(r"^[0-9]+(\.0+)?(/5)?$"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("int"))
+    whole = F.when(t.rlike(r"^[1-5](\.0|/5)?$"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("int"))
     value = F.coalesce(word, whole)
     return F.when((value >= 1) & (value <= 5), value)
 

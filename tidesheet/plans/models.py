@@ -26,7 +26,7 @@ from tidesheet.ml.features import INFREQUENT, MIN_FREQUENCY, FeaturePlan, calend
 from tidesheet.ml.split import TEST, fold_column, random_split, stratified_split
 from tidesheet.operators import metrics as M
 from tidesheet.plans.roster import ROSTER_PLAN, working_view
-from tidesheet.sources.sheets import typed_roster
+from tidesheet.sources.sheets import TYPING_VERSION, typed_roster
 from tidesheet.sources.workspace import _fs, input_key, workspace_root
 
 NUMERIC = ["hours_contributed", "performance_score", "feedback_rating", "events_attended"]
@@ -158,7 +158,7 @@ def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- retention classifier --------------------------------------------------------------
 
 def _input_key(spark: SparkSession, base_dir: str, table: str) -> str:
-    return input_key(spark, f"{base_dir.rstrip('/')}/{table}.parquet", extra=repr(ROSTER_PLAN))
+    return input_key(spark, f"{base_dir.rstrip('/')}/{table}.parquet", extra=TYPING_VERSION + repr(ROSTER_PLAN))
 
 
 def _runs_root(spark: SparkSession, task: str, key: str) -> str:
@@ -294,7 +294,7 @@ def score_volunteers_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         warn.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*seen),
                            F.concat(F.lit(f"unseen category for {c}: "), F.col(c))))
     for c in plan["numeric"]:
-        v = F.col(c).cast("double")
+        v = F.col(c).try_cast("double")
         warn.append(F.when(F.col(c).isNotNull() & (v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))),
                            F.lit(f"{c} is not a finite number")))
     scored = model.transform(rows.withColumn("_warnings", F.filter(F.array(*warn), lambda x: x.isNotNull())))
@@ -381,6 +381,13 @@ def train_hours_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- model readiness: targets, features, gates, leakage -------------------------------
 
+def copies_of(df: DataFrame, target: str, features: list[str]) -> list[str]:
+    """The features whose value equals the target's in every row."""
+    same = [F.bool_and(F.col(c).cast("string").eqNullSafe(F.col(target).cast("string"))).alias(c) for c in features]
+    row = df.agg(*same).first()
+    return [c for c in features if row[c]]
+
+
 def training_gate_rows(spark: SparkSession, base_dir: str) -> list[tuple[str, str, str]]:
     """(level, code, message) for the retention training request."""
     view = working_view(spark, base_dir)
@@ -401,6 +408,7 @@ def training_gate_rows(spark: SparkSession, base_dir: str) -> list[tuple[str, st
         issues.append(("error", "ONE_CLASS", "the target has fewer than two classes"))
     elif min(counts.values()) < 5:
         issues.append(("error", "SMALL_CLASS", f"smallest class has {min(counts.values())} rows (at least 5)"))
+    issues += [("error", "LEAKAGE", f"{c} is a copy of the target") for c in copies_of(lab, "retained", feats)]
     width = len(NUMERIC) + 6 * len(DATES)
     width += sum(r["k"] for r in view.select(*[F.count_distinct(c).alias(c) for c in CATEGORICAL])
                  .select(sum((F.col(c) for c in CATEGORICAL), F.lit(0)).alias("k")).collect())
@@ -522,11 +530,11 @@ def feature_recommendations(spark: SparkSession, base_dir: str, target: str = "r
     types = {f.name: f.dataType.simpleString() for f in t.schema.fields}
     out = []
     for c in t.columns:
-        if c == target:
-            continue
         s, toks, typ = stats[c], _tokens(c), types[c]
         missing = (s["rows"] - s["non_null"]) / s["rows"] if s["rows"] else 1.0
-        if missing > 0.9:
+        if c == target:
+            status, reason = "excluded", "the target itself"
+        elif missing > 0.9:
             status, reason = "excluded", "more than 90% missing"
         elif s["distinct"] <= 1:
             status, reason = "excluded", "constant"

@@ -16,7 +16,7 @@ from tidesheet.sources.sheets import read_raw
 
 # Name tokens that suggest a column holds identifiers.
 ID_NAME_TOKENS = ("id", "uuid", "ref", "code", "key", "identifier", "number")
-ID_VALUE_PATTERN = r"^[A-Za-z]+[-_]*[0-9]+$"
+ID_VALUE_PATTERN = r"^[A-Za-z]+[-_]*[0-9]+\z"
 
 
 def text_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:

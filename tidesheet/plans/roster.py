@@ -24,7 +24,7 @@ from tidesheet.operators.profile import column_completeness as completeness
 from tidesheet.operators.profile import distinct_row_counts, null_cells, numeric_stats
 from tidesheet.operators.quality import quality_issues, top_issues as rank_issues
 from tidesheet.operators.quality import quality_summary as summarize_issues
-from tidesheet.sources.sheets import TYPED_ROSTER_SQL, store_typed, typed_roster
+from tidesheet.sources.sheets import TYPED_ROSTER_SQL, TYPING_VERSION, store_typed, typed_roster
 from tidesheet.sources.workspace import input_key, metadata_table_root, read_latest, write_version
 
 ROSTER_MEASURES = ("hours_contributed", "performance_score", "feedback_rating", "events_attended")
@@ -60,7 +60,7 @@ INGEST_ROSTER_SHEET_SQL = TYPED_ROSTER_SQL
 
 
 def _view_root(spark: SparkSession, base_dir: str, plan: CleaningPlan) -> str:
-    key = input_key(spark, f"{base_dir.rstrip('/')}/volunteer_roster.parquet", extra=repr(plan))
+    key = input_key(spark, f"{base_dir.rstrip('/')}/volunteer_roster.parquet", extra=TYPING_VERSION + repr(plan))
     return metadata_table_root(spark, f"views/roster_working_view/{key}")
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidesheet.functions import REDACTED, holds_pii, is_sensitive_column, redact
+from tidesheet.functions import REDACTED, holds_pii, is_personal_column, redact
 from tidesheet.operators.analytics import correlation_matrix, insights, kpi_cards, top_values_of
 from tidesheet.operators.quality import quality_issues, top_issues
 from tidesheet.operators.profile import null_cells
@@ -42,14 +42,14 @@ def drop_sensitive_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed roster without columns whose name marks personal or
     identifying data (id, name, email, phone, contact, address, notes...)."""
     t = typed_roster(spark, base_dir)
-    return t.select(*[c for c in t.columns if not is_sensitive_column(c)])
+    return t.select(*[c for c in t.columns if not is_personal_column(c)])
 
 
 def category_distribution_redacted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five values of the roster view's non-sensitive categoricals, with
     values that look like personal data left out."""
     view = working_view(spark, base_dir)
-    cols = [c for c in VIEW_CATEGORICALS if not is_sensitive_column(c)][:5]
+    cols = [c for c in VIEW_CATEGORICALS if not is_personal_column(c)][:5]
     return top_values_of(view, cols, 5, view.count(), exclude=holds_pii(F.col("value")))
 
 
@@ -85,7 +85,7 @@ def summary_context(spark: SparkSession, base_dir: str) -> DataFrame:
             .orderBy(F.abs(F.col("r")).desc(), "column_a", "column_b").limit(5).collect())
     for i, r in enumerate(corr):
         rows.append(("correlations", i + 1, f"{r['column_a']},{r['column_b']}", f"{r['r']:.4f}"))
-    cols = [c for c in VIEW_CATEGORICALS if not is_sensitive_column(c)][:5]
+    cols = [c for c in VIEW_CATEGORICALS if not is_personal_column(c)][:5]
     dist = top_values_of(view, cols, 5, n, exclude=holds_pii(F.col("value"))).orderBy("column_name", "rank")
     for i, r in enumerate(dist.collect()):
         rows.append(("distributions", i + 1, f"{r['column_name']}={r['value']}", f"{r['count']} ({r['pct']}%)"))

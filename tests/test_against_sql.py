@@ -8,7 +8,8 @@ import pytest
 
 from oracle import assert_same
 
-PLAN_MODULES = ("donations", "roster", "dashboard", "profiles", "sharing", "evaluation", "activity", "sheets")
+PLAN_MODULES = ("donations", "roster", "dashboard", "profiles", "sharing", "evaluation", "activity", "sheets",
+                "records")
 
 
 def _pairs():

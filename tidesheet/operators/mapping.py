@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidesheet.functions import name_key, normalize_header, trim_ws
-from tidesheet.operators.joins import sized_broadcast
 
 
 class MappingError(ValueError):
@@ -30,15 +29,14 @@ def match_names(df: DataFrame, name_col: str, catalog: DataFrame, catalog_name:
     whose name has the same key as ``df[name_col]``, else null.
 
     The catalog is reduced to one id per key (the smallest, should two names
-    share a key) and broadcast when its size allows, so the skew of a hot
-    name on the large side costs nothing.
+    share a key), which Spark broadcasts if it is small.
     """
     out_col = out_col or catalog_id
     keys = (catalog.select(name_key(F.col(catalog_name)).alias("_key"), F.col(catalog_id))
             .where(F.col("_key") != "")
             .groupBy("_key").agg(F.min(catalog_id).alias(out_col)))
     keyed = df.withColumn("_key", name_key(F.col(name_col)))
-    return keyed.join(sized_broadcast(keys), "_key", "left").drop("_key")
+    return keyed.join(keys, "_key", "left").drop("_key")
 
 
 def normalize_headers(df: DataFrame, col: str = "original_name", out: str = "normalized_name") -> DataFrame:

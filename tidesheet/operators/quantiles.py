@@ -5,17 +5,13 @@ merges all of them into one buffer: fine for thousands of values, not for a
 column of a billion distinct doubles. This module finds the same order
 statistics by bracketing:
 
-1. count the non-null values; the answer for probability ``p`` needs the
-   values at 0-based ranks ``floor((n-1)p)`` and the next one;
-2. ``percentile_approx`` (a mergeable sketch with rank error <= n/accuracy)
-   gives a value range that must hold both ranks, and one counting pass tells
-   how many values lie below and inside it;
-3. while the range holds too many values, repeat 2 inside the range;
-4. finally pull the (value, count) pairs of the small range - bounded by
-   ``max_collect`` - and read off the two order statistics.
-
-A range whose check fails (it cannot, given the sketch's guarantee, but the
-check is cheap) falls back to Spark's exact ``percentile`` for that column.
+1. ``percentile_approx`` (a mergeable sketch) gives two values close to the
+   wanted rank, and one counting pass tells how many values lie below and at each;
+2. either the rank falls on one of them, or the search goes on strictly between
+   them, so a frequent value never keeps a range large;
+3. once a range holds at most ``max_collect`` values, their (value, count) pairs
+   are collected and the rank is read off.
+
 Every pass is one distributed aggregate over all requested columns at once.
 """
 
@@ -23,8 +19,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -32,37 +29,67 @@ DEFAULT_MAX_COLLECT = 50_000
 
 
 @dataclass
-class _Target:
+class _Rank:
+    """The value at a 0-based rank of a column, known to lie strictly between
+    ``lower`` and ``upper`` (None: no bound), which leave out the ``below``
+    smallest values and keep those up to number ``above``."""
+
     column: str
-    prob: float
-    lo_rank: int
-    hi_rank: int
-    frac: float
-    lower: float | None = None  # bracket [lower, upper]; None = open
-    upper: float | None = None
+    rank: int
+    above: int
     below: int = 0
-    inside: int = 0
-    lo_value: float | None = None
-    hi_value: float | None = None
-    fallback: bool = False
-
-
-def _in_bracket(c, t: _Target):
-    cond = c.isNotNull()
-    if t.lower is not None:
-        cond = cond & (c >= F.lit(t.lower))
-    if t.upper is not None:
-        cond = cond & (c <= F.lit(t.upper))
-    return cond
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    max_collect: int = DEFAULT_MAX_COLLECT,
-) -> dict[tuple[str, float], float | None]:
+    lower: float | None = None
+    upper: float | None = None
+    value: float | None = None
+
+    def within(self) -> Column:
+        c = F.col(self.column)
+        cond = c.isNotNull()
+        if self.lower is not None:
+            cond = cond & (c > self.lower)
+        return cond if self.upper is None else cond & (c < self.upper)
+
+    def narrow(self, value: float, less: int, up_to: int) -> None:
+        """Use that ``less`` values are below ``value`` and ``up_to`` not above it."""
+        if up_to <= self.rank:
+            if up_to > self.below:
+                self.lower, self.below = value, up_to
+        elif less <= self.rank:
+            self.value = value
+        elif less < self.above:
+            self.upper, self.above = value, less
+
+
+def _find(src: DataFrame, ranks: list[_Rank], accuracy: int, max_collect: int) -> None:
+    """Set the value of every rank. Each pass takes two values close to the rank,
+    counts what lies below and at them, and goes on strictly between them, so
+    that frequent values are found or left out at once."""
+    margin = 3.0 / accuracy
+    while wide := [r for r in ranks if r.value is None and r.above - r.below > max_collect]:
+        near = []
+        for r in wide:
+            at, size = r.rank - r.below, r.above - r.below
+            shares = [max(0.0, at / size - margin), min(1.0, (at + 1) / size + margin)]
+            near.append(F.percentile_approx(F.when(r.within(), F.col(r.column)), shares, accuracy))
+        pivots = src.agg(*[e.alias(f"p{i}") for i, e in enumerate(near)]).first()
+        tried = [(r, float(v)) for r, p in zip(wide, pivots) for v in sorted(set(p))]
+        counts = src.agg(*[e.alias(f"{kind}{i}") for i, (r, v) in enumerate(tried) for kind, e in (
+            ("less", F.count_if(F.col(r.column) < v)), ("upto", F.count_if(F.col(r.column) <= v)))]).first()
+        for i, (r, v) in enumerate(tried):
+            r.narrow(v, counts[f"less{i}"], counts[f"upto{i}"])
+
+    left = [r for r in ranks if r.value is None]
+    if left:
+        parts = [src.where(r.within()).select(F.lit(i).alias("i"), F.col(r.column).alias("v")) for i, r in enumerate(left)]
+        at = [r.below for r in left]
+        for i, v, k in sorted(map(tuple, reduce(DataFrame.unionByName, parts).groupBy("i", "v").count().collect())):
+            if at[i] <= left[i].rank < at[i] + k:
+                left[i].value = v
+            at[i] += k
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = DEFAULT_ACCURACY,
+                    max_collect: int = DEFAULT_MAX_COLLECT) -> dict[tuple[str, float], float | None]:
     """Exact linearly interpolated percentiles of numeric ``columns``.
 
     Returns ``{(column, p): value}``; the value is None for a column with no
@@ -71,115 +98,34 @@ def exact_quantiles(
     if not columns:
         return {}
     src = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    counts = src.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
-    out: dict[tuple[str, float], float | None] = {}
-    targets: list[_Target] = []
-    for c in columns:
-        n = int(counts[c])
-        for p in probs:
-            if n == 0:
-                out[(c, p)] = None
-                continue
-            h = (n - 1) * p
-            lo = int(math.floor(h))
-            hi = min(lo + 1, n - 1)
-            targets.append(_Target(c, p, lo, hi, h - lo, inside=n))
-
-    _resolve(src, targets, accuracy, max_collect)
-    fallback_cols = sorted({t.column for t in targets if t.fallback})
-    exact = {}
-    if fallback_cols:
-        row = src.agg(*[F.percentile(c, list(probs)).alias(c) for c in fallback_cols]).first()
-        for c in fallback_cols:
-            for p, v in zip(probs, row[c]):
-                exact[(c, p)] = v
-    for t in targets:
-        if t.fallback:
-            out[(t.column, t.prob)] = exact[(t.column, t.prob)]
-        else:
-            out[(t.column, t.prob)] = t.lo_value + t.frac * (t.hi_value - t.lo_value)
+    n = src.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    places = {(c, p): (n[c] - 1) * p for c in columns for p in probs if n[c]}
+    ranks = {k: _Rank(k[0], math.floor(h), n[k[0]]) for k, h in places.items()}
+    _find(src, list(ranks.values()), accuracy, max_collect)
+
+    # between two ranks: the next value, unless the lower one repeats
+    split = [k for k, h in places.items() if h > ranks[k].rank]
+    following = src.agg(*[e.alias(f"{kind}{i}") for i, k in enumerate(split) for kind, e in (
+        ("upto", F.count_if(F.col(k[0]) <= ranks[k].value)),
+        ("next", F.min(F.when(F.col(k[0]) > ranks[k].value, F.col(k[0])))))]).first() if split else None
+    out: dict[tuple[str, float], float | None] = {(c, p): None for c in columns for p in probs}
+    out |= {k: r.value for k, r in ranks.items()}
+    for i, k in enumerate(split):
+        r = ranks[k]
+        if following[f"upto{i}"] == r.rank + 1:
+            out[k] = r.value + (places[k] - r.rank) * (following[f"next{i}"] - r.value)
     return out
 
 
-def _resolve(src: DataFrame, targets: list[_Target], accuracy: int, max_collect: int) -> None:
-    """Find the values at ``lo_rank`` and ``hi_rank`` of every target, or mark
-    it for the fallback."""
-    delta = 3.0 / accuracy
-    for _ in range(8):
-        wide = [t for t in targets if not t.fallback and t.inside > max_collect]
-        if not wide:
-            break
-        aggs = []
-        for i, t in enumerate(wide):
-            q_lo = max(0.0, (t.lo_rank - t.below) / t.inside - delta)
-            q_hi = min(1.0, (t.hi_rank - t.below + 1) / t.inside + delta)
-            v = F.when(_in_bracket(F.col(t.column), t), F.col(t.column))
-            aggs.append(F.percentile_approx(v, [q_lo, q_hi], accuracy).alias(f"b{i}"))
-        bounds = src.agg(*aggs).first()
-        for i, t in enumerate(wide):
-            t.lower, t.upper = float(bounds[f"b{i}"][0]), float(bounds[f"b{i}"][1])
-        cnt_aggs = []
-        for i, t in enumerate(wide):
-            c = F.col(t.column)
-            cnt_aggs.append(F.count_if(c < F.lit(t.lower)).alias(f"below{i}"))
-            cnt_aggs.append(F.count_if(_in_bracket(c, t)).alias(f"inside{i}"))
-        cnt = src.agg(*cnt_aggs).first()
-        for i, t in enumerate(wide):
-            below, inside = int(cnt[f"below{i}"]), int(cnt[f"inside{i}"])
-            if below > t.lo_rank or below + inside < t.hi_rank + 1:
-                t.fallback = True
-                continue
-            prev_inside = t.inside
-            t.below, t.inside = below, inside
-            if t.lower == t.upper:
-                t.lo_value = t.hi_value = t.lower
-                t.inside = 0
-            elif inside >= prev_inside:
-                t.fallback = True
-
-    pending = [t for t in targets if not t.fallback and t.lo_value is None]
-    if pending:
-        parts = []
-        for i, t in enumerate(pending):
-            parts.append(src.where(_in_bracket(F.col(t.column), t))
-                         .select(F.lit(i).alias("t"), F.col(t.column).alias("v")))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        rows = union.groupBy("t", "v").count().collect()
-        by_target: dict[int, list[tuple[float, int]]] = {}
-        for r in rows:
-            by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-        for i, t in enumerate(pending):
-            pos = t.below
-            for v, k in sorted(by_target.get(i, [])):
-                if t.lo_value is None and pos + k > t.lo_rank:
-                    t.lo_value = v
-                if pos + k > t.hi_rank:
-                    t.hi_value = v
-                    break
-                pos += k
-            if t.lo_value is None or t.hi_value is None:
-                t.fallback = True
-
-
-
 def values_at_ranks(df: DataFrame, column: str, ranks: list[int], accuracy: int = DEFAULT_ACCURACY,
                     max_collect: int = DEFAULT_MAX_COLLECT) -> dict[int, float]:
     """The values at 0-based ``ranks`` of the sorted non-null ``column``
-    (ranks beyond the count are left out), found by the same bracketing."""
+    (ranks beyond the count are left out)."""
     src = df.select(F.col(column).cast("double").alias(column))
     n = src.where(F.col(column).isNotNull()).count()
-    targets = [_Target(column, 0.0, r, r, 0.0, inside=n) for r in ranks if 0 <= r < n]
-    _resolve(src, targets, accuracy, max_collect)
-    out = {}
-    for t in targets:
-        if t.fallback:
-            row = (src.where(F.col(column).isNotNull()).orderBy(column).offset(t.lo_rank).limit(1).collect())
-            out[t.lo_rank] = row[0][column]
-        else:
-            out[t.lo_rank] = t.lo_value
-    return out
+    wanted = [_Rank(column, r, n) for r in ranks if 0 <= r < n]
+    _find(src, wanted, accuracy, max_collect)
+    return {r.rank: r.value for r in wanted}
 
 
 def exact_quantile(df: DataFrame, column: str, prob: float, **kw) -> float | None:

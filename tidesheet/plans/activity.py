@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidesheet.functions import parse_decimal, parse_flag, parse_rating
 from tidesheet.operators.charts import donut, donut_top_k, histogram, time_series
 from tidesheet.operators.cleaning import OutlierRule, apply_outlier_rules
-from tidesheet.operators.joins import lookup_join, sized_broadcast
 from tidesheet.plans.roster import working_view
 from tidesheet.sources.sheets import read_raw
 
@@ -24,13 +23,13 @@ def volunteer_hours_by_department(spark: SparkSession, base_dir: str) -> DataFra
     """Monthly shift hours per roster department.
 
     The department of a volunteer is the smallest non-null department among
-    their rows of the working view. Shifts are joined to that lookup with a
-    broadcast when it is small enough and a salted join otherwise, so the
-    volunteer who logs a large share of all shifts does not overload a task.
+    their rows of the working view. The join is left to Spark, which broadcasts
+    the lookup if it is small and otherwise splits partitions of volunteers who
+    log a large share of all shifts.
     """
     shifts = unique_shifts(spark, base_dir).where(F.col("hours").isNotNull() & (F.col("hours") >= 0))
     dept = working_view(spark, base_dir).groupBy("volunteer_id").agg(F.min("department").alias("department"))
-    j = lookup_join(shifts.select("shift_id", "volunteer_id", "shift_start", "hours"), dept, "volunteer_id", "left")
+    j = shifts.select("shift_id", "volunteer_id", "shift_start", "hours").join(dept, "volunteer_id", "left")
     j = j.withColumn("department", F.coalesce(F.col("department"), F.lit(UNASSIGNED)))
     return (j.groupBy("department", F.trunc(F.to_date("shift_start"), "month").alias("month"))
             .agg(F.sum("hours").alias("total_hours"), F.count(F.lit(1)).alias("shift_count"),
@@ -119,7 +118,7 @@ def feedback_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(parse_flag(F.col("would_return"))).alias("_yes"),
         F.count(parse_flag(F.col("would_return"))).alias("_readable"))
     catalog = read_raw(spark, base_dir, "campaign_catalog").select("campaign_id", "campaign_name")
-    j = per.join(sized_broadcast(catalog), "campaign_id")
+    j = per.join(catalog, "campaign_id")
     return j.select("campaign_id", "campaign_name", F.col("responses").cast("long"), "avg_rating",
                     F.when(F.col("_readable") > 0, F.col("_yes") / F.col("_readable")).alias("return_share"))
 

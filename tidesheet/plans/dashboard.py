@@ -6,14 +6,19 @@ saved cleaning plan (``working_view``), as each job states.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidesheet.operators.analytics import correlation_matrix as correlations
 from tidesheet.operators.analytics import insights, kpi_cards as cards, strongest_pairs
-from tidesheet.operators.charts import hash_sample, histogram, require_numeric
+from tidesheet.operators.charts import category_counts, hash_sample, histogram, require_numeric, time_series, top_k_with_other
+from tidesheet.operators.filters import Filter, apply_filters
 from tidesheet.plans.roster import ROSTER_MEASURES, working_view
+from tidesheet.sources.inspect import inspect_columns
 from tidesheet.sources.sheets import TYPED_ROSTER_SQL, typed_roster
+from tidesheet.sources.workspace import new_table_path, write_table
 
 KPI_MEASURES = ("hours_contributed", "performance_score", "events_attended")
 VIEW_CATEGORICALS = ("gender", "volunteer_status", "department")
@@ -65,6 +70,53 @@ def custom_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.lit(total > 1000).alias("truncated"))
 
 
+# Columns that no chart shows: identifiers, contact data and free text.
+NOT_CHARTED = ("volunteer_id", "phone", "zip_code", "date_of_birth", "notes")
+RECENT_AND_SERVING = (Filter("join_date", "on_or_after", "2023-01-01"), Filter("volunteer_status", "in", ["active", "on leave"]))
+
+
+def role_dashboard(spark: SparkSession, base_dir: str, filters: tuple[Filter, ...] = RECENT_AND_SERVING) -> DataFrame:
+    """KPI cards and charts of the filtered working view, one row per point.
+
+    The types of the columns decide which are measures and which categories.
+    Filters come first, so every figure is of the same rows; correlations and
+    insights of these rows are written beside the charts.
+    """
+    view = working_view(spark, base_dir)
+    rows = apply_filters(view, list(filters)).cache()
+    kinds = {r["column_name"]: r["inferred_type"] for r in inspect_columns(view.drop(*NOT_CHARTED)).collect()}
+    measures = [c for c, k in kinds.items() if k in ("integer", "float")]
+    few = {c: rows.select(c).where(F.col(c).isNotNull()).distinct().limit(21).count()
+           for c, k in kinds.items() if k in ("categorical", "text")}
+    categories = [c for c, n in few.items() if kinds[c] == "categorical" or n <= 20]
+
+    parts = [cards(rows, measures, []).select(F.lit("kpi").alias("chart"), F.col("card_order").alias("point"),
+                                              F.col("kpi_name").alias("label"), "value")]
+
+    def add(chart: str, points: DataFrame, order: list, label: Column, value: str) -> None:
+        # charts have few points, so one task numbers them
+        point = F.row_number().over(Window.orderBy(*order))
+        parts.append(points.select(F.lit(chart).alias("chart"), point.alias("point"), label.alias("label"),
+                                   F.col(value).cast("double").alias("value")))
+
+    for c in categories[:2]:
+        add(f"bar_{c}", top_k_with_other(rows, c, 10), ["rank"], F.col("label"), "count")
+    for c in [c for c in categories if 1 <= few[c] <= 5][:1]:
+        add(f"donut_{c}", category_counts(rows, c), [F.desc("count"), "label"], F.col("label"), "count")
+    for c in measures[:2]:
+        add(f"histogram_{c}", histogram(rows, c, 20), ["bin_index"], F.col("bin_index").cast("string"), "count")
+    if measures:
+        total = {"total": F.coalesce(F.sum(F.col(measures[0]).cast("double")), F.lit(0.0))}
+        add("line_join_date", time_series(rows, "join_date", total, fill={"total": 0.0}), ["period_end"],
+            F.date_format("period_end", "yyyy-MM-dd"), "total")
+
+    write_table(correlations(rows, measures), new_table_path(spark, "dashboard_correlations"))
+    write_table(insights(rows, measures, "join_date", categories), new_table_path(spark, "dashboard_insights"))
+    charts = write_table(reduce(DataFrame.unionByName, parts), new_table_path(spark, "dashboard_charts"))
+    rows.unpersist()
+    return charts
+
+
 def _sql_hist() -> str:
     return f"""
 WITH v AS (SELECT hours_contributed AS x FROM ({TYPED_ROSTER_SQL}) WHERE hours_contributed IS NOT NULL),

@@ -25,6 +25,7 @@ from tidesheet.ml import train as T
 from tidesheet.ml.features import INFREQUENT, MIN_FREQUENCY, FeaturePlan, calendar_parts
 from tidesheet.ml.split import TEST, fold_column, random_split, stratified_split
 from tidesheet.operators import metrics as M
+from tidesheet.operators.profile import distinct_counts
 from tidesheet.plans.roster import ROSTER_PLAN, working_view
 from tidesheet.sources.sheets import TYPING_VERSION, typed_roster
 from tidesheet.sources.workspace import _fs, input_key, workspace_root
@@ -334,15 +335,18 @@ def extra_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- hours regressor ----------------------------------------------------------------
 
+def _hours_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    view = working_view(spark, base_dir).where(F.col("hours_contributed").isNotNull())
+    return random_split(view.withColumn("label", F.col("hours_contributed").cast("double")), 0.2, 42)
+
+
 def train_hours(spark: SparkSession, base_dir: str) -> str:
     root = _runs_root(spark, "hours", _input_key(spark, base_dir, "volunteer_roster"))
     done = _latest_run(spark, root)
     if done:
         return done
     run = f"{root}/run-{uuid.uuid4().hex}"
-    view = working_view(spark, base_dir).where(F.col("hours_contributed").isNotNull()) \
-        .withColumn("label", F.col("hours_contributed").cast("double"))
-    rows = random_split(view, 0.2, 42)
+    rows = _hours_rows(spark, base_dir)
     train = rows.where(F.col("split") != TEST).drop("split")
     test = rows.where(F.col("split") == TEST).drop("split")
     folded = fold_column(train, None, 5).cache()
@@ -379,6 +383,15 @@ def train_hours_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/metrics").select("model_name", "metric", "value")
 
 
+def hours_actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual hours, those that the stored hours model predicts, and the
+    difference, for every volunteer of the test share."""
+    model = PipelineModel.load(f"{train_hours(spark, base_dir)}/model")
+    test = _hours_rows(spark, base_dir).where(F.col("split") == TEST)
+    return model.transform(test).select("volunteer_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
+                                        (F.col("label") - F.col("prediction")).alias("residual"))
+
+
 # --- model readiness: targets, features, gates, leakage -------------------------------
 
 def copies_of(df: DataFrame, target: str, features: list[str]) -> list[str]:
@@ -475,11 +488,9 @@ CLASSIFICATION_TOKENS = {"status", "retained", "flag", "type", "gender", "depart
 
 
 def _column_stats(df: DataFrame) -> dict[str, dict]:
-    aggs = []
-    for c in df.columns:
-        aggs += [F.count(c).alias(f"n_{c}"), F.count_distinct(c).alias(f"d_{c}")]
-    row = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs).first()
-    return {c: {"rows": row["_rows"], "non_null": row[f"n_{c}"], "distinct": row[f"d_{c}"]} for c in df.columns}
+    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"n_{c}") for c in df.columns]).first()
+    return {r["column_name"]: {"rows": row["_rows"], "non_null": row[f"n_{r['column_name']}"], "distinct": r["distinct_count"]}
+            for r in distinct_counts(df, df.columns).collect()}
 
 
 def target_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, StringType
 
 from tidesheet.functions import null_missing_tokens, parse_date, trim_ws
 from tidesheet.functions.parse import FALSE_WORDS, TRUE_WORDS
+from tidesheet.operators.profile import distinct_counts
 from tidesheet.operators.profile import text_length_stats as lengths
 from tidesheet.sources.sheets import read_raw
 
@@ -117,9 +118,10 @@ def identifier_detection(spark: SparkSession, base_dir: str) -> DataFrame:
         aggs = []
         for i, c in enumerate(cols):
             x = F.col(c)
-            aggs += [F.count(x).alias(f"n{i}"), F.count_distinct(x).alias(f"d{i}"),
-                     F.count_if(x.rlike(ID_VALUE_PATTERN)).alias(f"p{i}")]
-        one = t.agg(*aggs)
+            aggs += [F.count(x).alias(f"n{i}"), F.count_if(x.rlike(ID_VALUE_PATTERN)).alias(f"p{i}")]
+        distinct = distinct_counts(t, cols).agg(*[F.max(F.when(F.col("position") == i, F.col("distinct_count"))).alias(f"d{i}")
+                                                  for i in range(len(cols))])
+        one = t.agg(*aggs).crossJoin(distinct)  # one row each
         rows = []
         for i, c in enumerate(cols):
             n, d, p = F.col(f"n{i}"), F.col(f"d{i}"), F.col(f"p{i}")

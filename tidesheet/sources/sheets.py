@@ -231,15 +231,21 @@ def read_sheet_csv(spark: SparkSession, path: str, schema: StructType | None = N
 
     Spark's reader knows one null token only, so values are read verbatim
     (no inference, empty fields kept as text) and the missing-token rule is
-    applied afterwards, the same as for parquet sheets. With a ``schema`` the
-    columns are named and ordered by it (all text); without one the header
-    names them.
+    applied afterwards, the same as for parquet sheets. The header names the
+    columns; with a ``schema``, its columns are picked by name in its order, and
+    are null where the header lacks them.
+
+    A line with an odd number of quotes means that some value holds a line
+    break. Only then is each file read by one task; otherwise files are split.
     """
-    reader = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
-              .option("escape", '"').option("emptyValue", "").option("nullValue", None))
+    broken = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    rows = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", broken)
+            .option("escape", '"').option("emptyValue", "").option("nullValue", None).csv(path))
     if schema is not None:
-        reader = reader.schema(StructType([StructField(f.name, StringType(), True) for f in schema.fields]))
-    return null_tokens_all(reader.csv(path))
+        header = {c.strip().lower() for c in rows.columns}
+        rows = rows.toDF(*[c.strip() for c in rows.columns]).select(*[
+            (F.col(f.name) if f.name in header else F.lit(None).cast("string")).alias(f.name) for f in schema.fields])
+    return null_tokens_all(rows)
 
 
 def type_sheet_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -114,12 +114,11 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1]) if versions else None
 
 
-def write_version(df: DataFrame, root: str) -> DataFrame:
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
     import time
 
     path = f"{root}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_table(df, path, partition_by)
 
 
 def metadata_table_root(spark: SparkSession, name: str) -> str:

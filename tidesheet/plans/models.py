@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesheet.ml import train as T
-from tidesheet.ml.features import INFREQUENT, MIN_FREQUENCY, FeaturePlan, calendar_parts
+from tidesheet.ml.features import INFREQUENT, FeaturePlan, calendar_parts
 from tidesheet.ml.split import TEST, fold_column, random_split, stratified_split
 from tidesheet.operators import metrics as M
 from tidesheet.operators.profile import distinct_counts
@@ -35,6 +35,8 @@ CATEGORICAL = ["gender", "volunteer_status", "department"]
 DATES = ["join_date"]
 HOURS_NUMERIC = ["performance_score", "feedback_rating", "events_attended"]
 LOW_CONFIDENCE = 0.60
+# Part of the key of stored models: raise it when features or model settings change.
+MODEL_VERSION = "2"
 
 
 # --- feature jobs --------------------------------------------------------------------
@@ -87,40 +89,24 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_hot_infrequent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department slot per row: the value when it has at least 1% of rows,
     else the shared infrequent slot."""
-    imp = impute_model_features(spark, base_dir)
-    n = imp.count()
-    counts = {r["department"]: r["count"] for r in imp.groupBy("department").count().collect()}
-    slots = [v for v, k in counts.items() if v is not None and k >= MIN_FREQUENCY * n]
-    rare = [v for v, k in counts.items() if v is not None and k < MIN_FREQUENCY * n]
-    slot = F.when(F.col("department").isin(*slots) if slots else F.lit(False), F.col("department"))
-    if rare:
-        slot = slot.when(F.col("department").isin(*rare), F.lit(INFREQUENT))
-    return imp.select("volunteer_id", "department", slot.alias("slot"))
+    view = working_view(spark, base_dir)
+    plan = FeaturePlan([], ["department"]).fit(view)
+    return view.select("volunteer_id", F.coalesce("department", F.lit(plan.modes["department"])).alias("department"),
+                       plan.slot_expr("department").alias("slot"))
 
 
 def _design(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardized features, department slots and targets, row by row."""
     view = working_view(spark, base_dir)
     plan = FeaturePlan(NUMERIC, CATEGORICAL).fit(view)
-    imp = view.select("volunteer_id", "retained", *[plan.numeric_expr(c).alias(c) for c in NUMERIC],
-                      F.coalesce(F.col("department"), F.lit(plan.modes["department"])).alias("department"))
-    row = imp.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC],
-                  *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC]).first()
-    n = imp.count()
-    counts = {r["department"]: r["count"] for r in imp.groupBy("department").count().collect()}
-    slots = sorted(v for v, k in counts.items() if k >= MIN_FREQUENCY * n)
-    rare = [v for v, k in counts.items() if k < MIN_FREQUENCY * n]
     z = {}
     for c, name in zip(NUMERIC, ("hours_z", "performance_z", "rating_z", "events_z")):
-        m, s = row[f"m_{c}"], row[f"s_{c}"]
-        z[name] = F.lit(0.0) if not s else (F.col(c) - F.lit(m)) / F.lit(s)
-    slot = F.when(F.col("department").isin(*slots), F.col("department"))
-    if rare:
-        slot = slot.when(F.col("department").isin(*rare), F.lit(INFREQUENT))
-    all_slots = slots + ([INFREQUENT] if rare else [])
-    ind = {f"department_{s}": (slot == F.lit(s)).cast("double") for s in all_slots}
-    return imp.select("volunteer_id", "retained", F.col("hours_contributed").alias("y"),
-                      *[v.alias(k) for k, v in z.items()], *[v.alias(k) for k, v in ind.items()])
+        m, s = plan.means[c], plan.stds[c]
+        z[name] = F.lit(0.0) if not s else (plan.numeric_expr(c) - F.lit(m)) / F.lit(s)
+    slots = plan.slots["department"] + ([INFREQUENT] if plan.has_rare["department"] else [])
+    ind = {f"department_{s}": (plan.slot_expr("department") == F.lit(s)).cast("double") for s in slots}
+    return view.select("volunteer_id", "retained", plan.numeric_expr("hours_contributed").alias("y"),
+                       *[v.alias(k) for k, v in z.items()], *[v.alias(k) for k, v in ind.items()])
 
 
 def logistic_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +145,7 @@ def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- retention classifier --------------------------------------------------------------
 
 def _input_key(spark: SparkSession, base_dir: str, table: str) -> str:
-    return input_key(spark, f"{base_dir.rstrip('/')}/{table}.parquet", extra=TYPING_VERSION + repr(ROSTER_PLAN))
+    return input_key(spark, f"{base_dir.rstrip('/')}/{table}.parquet", extra=TYPING_VERSION + MODEL_VERSION + repr(ROSTER_PLAN))
 
 
 def _runs_root(spark: SparkSession, task: str, key: str) -> str:
@@ -210,17 +196,18 @@ def train_retention(spark: SparkSession, base_dir: str) -> str:
     k = max(2, min(5, smallest))
     folded = fold_column(train, "label", k).cache()
 
-    def fit(name, df):
-        return T.fit_classifier(name, df, NUMERIC, CATEGORICAL, DATES)
+    def learn(df):
+        return T.learn_features(df, NUMERIC, CATEGORICAL, DATES)
 
-    board = T.cross_validate(folded, T.CLASSIFIERS, fit, T.predict_classifier, T.weighted_f1, k)
+    board = T.cross_validate(folded, T.CLASSIFIERS, learn, T.fit_classifier, T.predict_classifier, T.weighted_f1, k)
     ok = [b for b in board if b["status"] == "ok" and b["model_name"] != "baseline_prior"]
     if not ok:
         raise RuntimeError("every candidate model failed")
     best = max(ok, key=lambda b: (b["mean"], -T.CLASSIFIERS.index(b["model_name"])))["model_name"]
-    model = fit(best, train)
+    plan = learn(train)
+    model = T.fit_classifier(best, train, plan)
     scores = T.classification_scores(T.predict_classifier(model, test))
-    base_scores = T.classification_scores(T.predict_classifier(fit("baseline_prior", train), test))
+    base_scores = T.classification_scores(T.predict_classifier(T.fit_classifier("baseline_prior", train, plan), test))
     folded.unpersist()
 
     model.pipeline.write().save(f"{run}/model")
@@ -235,9 +222,8 @@ def train_retention(spark: SparkSession, base_dir: str) -> str:
     spark.createDataFrame(T.feature_importances(model, 20), "rank int, feature string, importance double, sign string") \
         .coalesce(1).write.parquet(f"{run}/importance")
     input_schema(train).coalesce(1).write.parquet(f"{run}/input_schema")
-    plan = {"numeric": model.plan.numeric, "categorical": model.plan.categorical, "dates": model.plan.dates,
-            "slots": model.plan.slots, "rare": model.plan.rare, "model_name": best}
-    spark.createDataFrame([(json.dumps(plan),)], "plan string").coalesce(1).write.parquet(f"{run}/plan")
+    inputs = {"numeric": plan.numeric, "categorical": plan.categorical, "dates": plan.dates, "model_name": best}
+    spark.createDataFrame([(json.dumps(inputs),)], "plan string").coalesce(1).write.parquet(f"{run}/plan")
     _mark_complete(spark, run)
     return run
 
@@ -291,19 +277,18 @@ def score_volunteers_batch(spark: SparkSession, base_dir: str) -> DataFrame:
             rows = rows.withColumn(c, F.lit(None))
     warn = []
     for c in plan["categorical"]:
-        seen = plan["slots"][c] + plan["rare"][c]
-        warn.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*seen),
+        warn.append(F.when(F.col(c).isNotNull() & F.col(f"s_{c}").isNull(),  # the model has no slot for it
                            F.concat(F.lit(f"unseen category for {c}: "), F.col(c))))
     for c in plan["numeric"]:
         v = F.col(c).try_cast("double")
         warn.append(F.when(F.col(c).isNotNull() & (v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))),
                            F.lit(f"{c} is not a finite number")))
-    scored = model.transform(rows.withColumn("_warnings", F.filter(F.array(*warn), lambda x: x.isNotNull())))
+    scored = model.transform(rows)
     p = vector_to_array(F.col("probability"))
     out = scored.select("volunteer_id", (p[1] >= p[0]).alias("predicted"), p[1].alias("p_true"), p[0].alias("p_false"),
                         F.greatest(p[0], p[1]).alias("max_probability"),
                         (F.greatest(p[0], p[1]) < LOW_CONFIDENCE).alias("low_confidence"),
-                        F.col("_warnings").alias("warnings"))
+                        F.filter(F.array(*warn), lambda x: x.isNotNull()).alias("warnings"))
     return write_table(out, new_table_path(spark, "retention_scores"))
 
 
@@ -313,7 +298,7 @@ def random_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = labelled_training_rows(spark, base_dir)
     train = rows.where(F.col("split") != TEST).drop("split")
     test = rows.where(F.col("split") == TEST).drop("split")
-    model = T.fit_classifier("random_forest", train, NUMERIC, CATEGORICAL, DATES)
+    model = T.fit_classifier("random_forest", train, T.learn_features(train, NUMERIC, CATEGORICAL, DATES))
     pred = T.predict_classifier(model, test)
     return pred.select("volunteer_id", F.col("retained").alias("actual"), (F.col("predicted") == 1).alias("predicted"),
                        "p_true")
@@ -327,7 +312,7 @@ def extra_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = labelled_training_rows(spark, base_dir)
     train = rows.where(F.col("split") != TEST).drop("split")
     test = rows.where(F.col("split") == TEST).drop("split")
-    model = T.fit_classifier("forest_nobootstrap", train, NUMERIC, CATEGORICAL, DATES)
+    model = T.fit_classifier("forest_nobootstrap", train, T.learn_features(train, NUMERIC, CATEGORICAL, DATES))
     pred = T.predict_classifier(model, test)
     return pred.select(F.lit("forest_nobootstrap").alias("model_name"), "volunteer_id",
                        F.col("retained").alias("actual"), (F.col("predicted") == 1).alias("predicted"), "p_true")
@@ -351,18 +336,19 @@ def train_hours(spark: SparkSession, base_dir: str) -> str:
     test = rows.where(F.col("split") == TEST).drop("split")
     folded = fold_column(train, None, 5).cache()
 
-    def fit(name, df):
-        return T.fit_regressor(name, df, HOURS_NUMERIC, CATEGORICAL, DATES)
+    def learn(df):
+        return T.learn_features(df, HOURS_NUMERIC, CATEGORICAL, DATES)
 
-    board = T.cross_validate(folded, T.REGRESSORS, fit, T.predict_regressor, T.rmse, 5)
+    board = T.cross_validate(folded, T.REGRESSORS, learn, T.fit_regressor, T.predict_regressor, T.rmse, 5)
     ok = [b for b in board if b["status"] == "ok" and b["model_name"] != "baseline_mean"]
     if not ok:
         raise RuntimeError("every candidate model failed")
     best = min(ok, key=lambda b: (b["mean"], T.REGRESSORS.index(b["model_name"])))["model_name"]
-    model = fit(best, train)
+    plan = learn(train)
+    model = T.fit_regressor(best, train, plan)
     pred = T.predict_regressor(model, test).select(F.col("label").alias("y"), F.col("predicted").alias("p"))
     m = M.regression_metrics(pred)
-    base = T.predict_regressor(fit("baseline_mean", train), test).select(F.col("label").alias("y"),
+    base = T.predict_regressor(T.fit_regressor("baseline_mean", train, plan), test).select(F.col("label").alias("y"),
                                                                          F.col("predicted").alias("p"))
     bm = M.regression_metrics(base)
     folded.unpersist()

@@ -27,6 +27,12 @@ def words(text: Column) -> Column:
                lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, BLANK_RUN)))
 
 
+def spaced_words(text: Column) -> Column:
+    """The words of a text, each with the white space after it. Blank text gives
+    one element that is empty."""
+    return F.split(F.btrim(text, F.lit(BLANKS)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, so that
     several later steps use it without computing it again and a lost executor

@@ -7,19 +7,26 @@ repair is found by depth-first branch and bound over the turns. Lower bounds of
 what the remaining turns cost cut off prefixes that cannot beat the best repair
 so far, and so does a table of the least cost at which each place was reached.
 
-The search needs one byte a turn. Texts are not gathered: they pass by in order,
-and the edits are applied to them one after another.
+The search sees one letter a turn. Texts are not gathered: they pass by in order,
+and the edits are applied to them one after another, so a conversation of any
+length needs little memory.
 """
 
 from __future__ import annotations
 
+import hashlib
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tidesheet.llm.columns import BLANKS, stored
 
 KEEP, ROLE, DELETE, INSERT, UNFINISHED = 0, 3, 4, 3, 3
 # What a turn is to the search: its role (s, u, a or another), in capitals if it
@@ -60,14 +67,13 @@ def least_costs(turns: bytes) -> array:
     return costs
 
 
-@lru_cache(10_000)
 def cheapest_repair(turns: bytes) -> tuple[int, str]:
     """(cost, edits) of the cheapest repair of ``turns`` (see ``KINDS``). Edits are
     D (delete), I (insert), K (keep) and R (change the role); among repairs of
     equal cost the one whose edits come first in the alphabet wins."""
     ahead = least_costs(turns)
     reached = array("q", [NEVER]) * len(ahead)
-    best, edits = NEVER, ""
+    best, edits = ahead[START] + 1, ""  # some repair costs less than this
     path: list[str] = []
     stack = [(0, 0, START, 0, "")]
     while stack:
@@ -88,9 +94,46 @@ def cheapest_repair(turns: bytes) -> tuple[int, str]:
     return best, edits
 
 
-def _ordered(df: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
+def by_rows(df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType) -> DataFrame:
+    """``work`` applied to the rows of each partition, which pass by one by one."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = iter(work(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))))
+        while rows := list(islice(done, 1_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def _turns(df: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
+    """The turns with what orders them: the number, then role and text."""
     blank = lambda c: F.coalesce(F.col(c), F.lit(" "))
-    return df.select(F.col(key).alias("key"), F.col(turn).alias("turn"), blank(role).alias("role"), blank(text).alias("text"))
+    d = df.select(F.col(key).alias("key"), F.col(turn).cast("long").alias("turn"), blank(role).alias("role"), blank(text).alias("text"))
+    return d.withColumn("said", F.md5(F.concat(F.char_length("role").cast("string"), F.lit(":"), "role", "text")))
+
+
+IN_ORDER = (F.asc_nulls_first, "turn"), (F.asc, "role"), (F.asc, "said")
+
+
+def _repairs(rows: Iterator[tuple]) -> Iterator[tuple]:
+    known: dict[bytes, tuple[int, str]] = {}  # many short conversations are alike
+    for key, turns in groupby(rows, key=itemgetter(0)):
+        kinds, faults = bytearray(), {"blank": 0, "duplicate": 0, "truncated": 0, "": 0}
+        first = last = before = None
+        numbers = illegal = 0
+        for _, turn, initial, fault in turns:
+            faults[fault] += 1
+            illegal += before is not None and before + initial not in ("su", "ua", "au")
+            before = initial
+            if turn is not None and turn != last:
+                first, last, numbers = turn if first is None else first, turn, numbers + 1
+            kinds += b"x" if fault in ("blank", "duplicate") else (initial.upper() if fault else initial).encode()
+        found = known.get(bytes(kinds)) or cheapest_repair(bytes(kinds))
+        if len(kinds) < 50 and len(known) < 10_000:
+            known[bytes(kinds)] = found
+        gaps = last - first + 1 - numbers if numbers else 0
+        yield key, gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, *found
 
 
 def find_repairs(df: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -101,28 +144,74 @@ def find_repairs(df: DataFrame, key: str = "conv_id", turn: str = "turn", role:
     edits (``audit``) of the cheapest repair.
 
     Turns are taken by number, null first; turns of equal number by role and text.
-    A null role or text counts as one space. A null key is a conversation of its
-    own, an empty table gives an empty result, and other columns are ignored.
+    A null role or text counts as one space. Rows with a null key are one
+    conversation, an empty table gives an empty result, and other columns are ignored.
     """
-    kind = df.schema[key].dataType.simpleString()
-    d = _ordered(df, key, turn, role, text)
-    last = F.regexp_extract("text", r"([^\x20\x09-\x0D])[\x20\x09-\x0D]*$", 1)
-    d = d.select("key", "turn", "role", F.md5(F.concat_ws("\0", "role", "text")).alias("said"),
-                 last.alias("last"), F.xxhash64("role", "text").alias("tie"), F.left("text", F.lit(64)).alias("start"))
-    in_order = [F.asc_nulls_first("turn"), "role", "start", "tie"]
-    turns = Window.partitionBy("key").orderBy(*in_order)
-    again = F.row_number().over(Window.partitionBy("key", "said").orderBy(*in_order)) > 1
+    d = _turns(df, key, turn, role, text)
+    end = F.right(F.btrim("text", F.lit(BLANKS)), F.lit(1))
+    again = F.row_number().over(Window.partitionBy("key", "said").orderBy(F.asc_nulls_first("turn"))) > 1
+    fault = F.when(F.col("end") == "", "blank").when(again, "duplicate").when(~F.col("end").isin(".", "!", "?"), "truncated").otherwise("")
     initial = F.left("role", F.lit(1))
-    fault = F.when(F.col("last") == "", "b").when(again, "d").when(~F.col("last").isin(".", "!", "?"), "t").otherwise("")
-    before = F.lag(initial).over(turns)
-    d = (d.repartition("key").withColumn("fault", fault)
-         .withColumn("illegal", before.isNotNull() & ~F.concat(before, initial).isin("su", "ua", "au"))
-         .withColumn("new", F.col("turn").isNotNull() & ~F.col("turn").eqNullSafe(F.lag("turn").over(turns)))
-         .sortWithinPartitions("key", *in_order)
-         .select("key", F.col("turn").cast("long").alias("turn"), "new", F.when(initial.isin("s", "u", "a"), initial).otherwise("o").alias("initial"),
-                 "fault", "illegal"))
-    return d
-
-
-def repaired_turns() -> None:
-    pass
+    d = (d.withColumn("end", end).drop("text").withColumn("fault", fault)
+         .withColumn("initial", F.when(initial.isin("s", "u", "a"), initial).otherwise("o"))
+         .repartition("key").sortWithinPartitions("key", *[by(c) for by, c in IN_ORDER]))
+    schema = d.select("key").schema
+    for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost"):
+        schema = schema.add(name, "long")
+    found = by_rows(d.select("key", "turn", "initial", "fault"), _repairs, schema.add("audit", "string"))
+    return found.withColumnRenamed("key", key)
+
+
+def _edited(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The turns after the edits, which come before the turns of each key."""
+    for key, turns in groupby(rows, key=itemgetter(0)):
+        state, place = START, 0
+        for edit in next(turns)[1]:
+            _, _, role, text = next(turns) if edit != "I" else (None, None, None, "")
+            if edit == "D":
+                continue
+            if edit == "K":
+                state = NEXT[role[0]][state]
+            else:
+                state = WANTED[state]
+                role = "user" if state == USER else "assistant"
+            yield key, place, role, text
+            place += 1
+
+
+def repaired_turns(df: DataFrame, repairs: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role",
+                   text: str = "text") -> DataFrame:
+    """The conversations after their ``repairs`` (see ``find_repairs``): ``key``,
+    ``place`` (from 0), ``role`` and ``text``. One whose turns all go has no row."""
+    none = F.lit(None).cast("string")
+    turns = _turns(df, key, turn, role, text).withColumn("audit", none)
+    edits = repairs.select(F.col(key).alias("key"), F.lit(None).cast("long").alias("turn"), none.alias("role"), none.alias("text"),
+                           none.alias("said"), "audit")
+    d = (edits.unionByName(turns).repartition("key")
+         .sortWithinPartitions("key", F.col("audit").isNull(), *[by(c) for by, c in IN_ORDER]).select("key", "audit", "role", "text"))
+    schema = d.select("key").schema.add("place", "long").add("role", "string").add("text", "string")
+    return by_rows(d, _edited, schema).withColumnRenamed("key", key)
+
+
+def _digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for key, turns in groupby(rows, key=itemgetter(0)):
+        digest, between = hashlib.sha256(), ""
+        for _, role, text in turns:
+            digest.update(f"{between}{role}:{text}".encode())
+            between = "\n"
+        yield key, digest.hexdigest()
+
+
+def conversation_digests(turns: DataFrame, key: str = "conv_id") -> DataFrame:
+    """The SHA-256 of each conversation's ``role:text`` lines in order of ``place``."""
+    d = turns.repartition(key).sortWithinPartitions(key, "place").select(key, "role", "text")
+    return by_rows(d, _digests, d.select(key).schema.add("sha256", "string"))
+
+
+def repair_conversations(df: DataFrame) -> DataFrame:
+    """Every conversation's faults and cheapest repair, with the digest of the
+    repaired text (of the empty text, if no turn is left)."""
+    repairs = stored(find_repairs(df), "repairs")
+    digests = conversation_digests(repaired_turns(df, repairs)).withColumnRenamed("conv_id", "key")
+    sha = F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256")
+    return repairs.join(digests, F.col("conv_id").eqNullSafe(F.col("key")), "left").select(repairs.columns + [sha])

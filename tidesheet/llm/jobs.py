@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesheet.llm.decontaminate import find_leaks
+from tidesheet.llm.divergence import source_divergence
 from tidesheet.llm.language_id import identify_languages
 from tidesheet.llm.language_model import score_texts
 from tidesheet.llm.licenses import scan_licenses
@@ -14,6 +15,7 @@ from tidesheet.llm.quality_model import score_quality
 from tidesheet.llm.quality_rules import judge_texts
 from tidesheet.llm.sharding import interleave
 from tidesheet.llm.simhash import near_duplicates
+from tidesheet.llm.toxicity import score_toxicity
 from tidesheet.llm.url_rules import host_of, judge_urls, path_of
 
 SHARDS = 24
@@ -100,3 +102,15 @@ def score_document_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = score_texts(_table(spark, base_dir, "documents"), ~_one_in(7))
     return scores.select("doc_id", _one_in(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score", "bits_per_byte")
+
+
+def audit_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that mark them."""
+    return source_divergence(_table(spark, base_dir, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of three in four of them."""
+    labels = _table(spark, base_dir, "labels").where(~_one_in(4)).select("doc_id", F.col("toxic").alias("label"))
+    scores = score_toxicity(_table(spark, base_dir, "documents"), labels)
+    return scores.select("doc_id", _one_in(4).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

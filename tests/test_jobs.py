@@ -122,7 +122,7 @@ def test_retention_training_acceptance(spark, sf_small):
     assert metrics["log_loss"] >= 0
     board = models.cross_validation_leaderboard(spark, sf_small).collect()
     assert {r["model_name"] for r in board} == {"baseline_prior", "logistic_regression", "random_forest",
-                                                "forest_nobootstrap"}
+                                                "extra_trees"}
     for r in board:
         if r["status"] == "ok":
             assert r["min_f1"] <= r["mean_f1"] <= r["max_f1"]

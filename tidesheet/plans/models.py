@@ -36,7 +36,7 @@ DATES = ["join_date"]
 HOURS_NUMERIC = ["performance_score", "feedback_rating", "events_attended"]
 LOW_CONFIDENCE = 0.60
 # Part of the key of stored models: raise it when features or model settings change.
-MODEL_VERSION = "2"
+MODEL_VERSION = "3"
 
 
 # --- feature jobs --------------------------------------------------------------------
@@ -305,16 +305,14 @@ def random_forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extra_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The nearest MLlib model to extremely randomised trees: 50 trees of
-    depth 10 grown on all rows (no bootstrap) with random feature subsets.
-    MLlib has no random split thresholds, so the model is reported under the
-    name ``forest_nobootstrap``. Output: test-split predictions."""
+    """Extremely randomised trees (50 of depth 10, split at random thresholds)
+    fitted on the training split, and their predictions for the test split."""
     rows = labelled_training_rows(spark, base_dir)
     train = rows.where(F.col("split") != TEST).drop("split")
     test = rows.where(F.col("split") == TEST).drop("split")
-    model = T.fit_classifier("forest_nobootstrap", train, T.learn_features(train, NUMERIC, CATEGORICAL, DATES))
+    model = T.fit_classifier("extra_trees", train, T.learn_features(train, NUMERIC, CATEGORICAL, DATES))
     pred = T.predict_classifier(model, test)
-    return pred.select(F.lit("forest_nobootstrap").alias("model_name"), "volunteer_id",
+    return pred.select(F.lit("extra_trees").alias("model_name"), "volunteer_id",
                        F.col("retained").alias("actual"), (F.col("predicted") == 1).alias("predicted"), "p_true")
 
 

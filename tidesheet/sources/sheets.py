@@ -125,7 +125,7 @@ def type_roster(raw: DataFrame) -> DataFrame:
 
 
 # Bumped whenever a typing rule changes, so stored typed tables are rebuilt.
-TYPING_VERSION = "typing-1"
+TYPING_VERSION = "typing-2"
 TYPERS = {"donation_records": type_donations, "volunteer_roster": type_roster}
 
 

@@ -48,16 +48,18 @@ def is_listed(word: str, lexicon: frozenset[str]) -> bool:
 
 def text_features(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
     """The ``FEATURES`` of one text; all zero for a text without words."""
-    words = WORD.findall(text.lower())
-    if not words:
+    written = WORD.findall(text)
+    if not written:
         return (0.0,) * len(FEATURES)
-    listed = [i for i, w in enumerate(words) if is_listed(w, lexicon)]
+    words = " ".join(written).lower().split(" ")
+    hits = {w for w in set(words) if is_listed(w, lexicon)}
+    listed = [i for i, w in enumerate(words) if w in hits] if hits else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in listed)
     disguised = DISGUISED.findall(text)
     uncovered = sum(is_listed(w.lower().translate(PLAIN_LETTERS), lexicon) for w in disguised)
     n = len(words)
-    return (log1p(len(listed)), len(listed) / n, float(len({words[i] for i in listed})), near / n,
-            sum(map(str.isupper, text)) / len(text), sum(len(w) > 1 and w.isupper() for w in WORD.findall(text)) / n,
+    return (log1p(len(listed)), len(listed) / n, float(len(hits)), near / n,
+            sum(map(str.isupper, text)) / len(text), sum(len(w) > 1 and w.isupper() for w in written) / n,
             (text.count("!") + text.count("?")) / n, len(SHOUTED.findall(text)) / n, len(disguised) / n, uncovered / n)
 
 

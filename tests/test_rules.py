@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidesheet.functions import parse_date, parse_rating
 from tidesheet.operators.mapping import resolve_mappings, suggest_mappings
-from tidesheet.plans.models import copies_of
+from tidesheet.ml.gates import copies_of
 
 
 def _read(spark, rule, *values):

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidesheet.ml import train as T
 from tidesheet.ml.features import INFREQUENT, FeaturePlan, calendar_parts
+from tidesheet.ml.gates import request_issues
 from tidesheet.ml.split import TEST, fold_column, random_split, stratified_split
 from tidesheet.operators import metrics as M
 from tidesheet.operators.profile import distinct_counts
@@ -378,40 +379,9 @@ def hours_actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- model readiness: targets, features, gates, leakage -------------------------------
 
-def copies_of(df: DataFrame, target: str, features: list[str]) -> list[str]:
-    """The features whose value equals the target's in every row."""
-    same = [F.bool_and(F.col(c).cast("string").eqNullSafe(F.col(target).cast("string"))).alias(c) for c in features]
-    row = df.agg(*same).first()
-    return [c for c in features if row[c]]
-
-
 def training_gate_rows(spark: SparkSession, base_dir: str) -> list[tuple[str, str, str]]:
     """(level, code, message) for the retention training request."""
-    view = working_view(spark, base_dir)
-    feats = NUMERIC + CATEGORICAL + DATES
-    issues: list[tuple[str, str, str]] = []
-    if not feats:
-        issues.append(("error", "NO_FEATURES", "no features selected"))
-    if len(feats) > 200:
-        issues.append(("error", "TOO_MANY_FEATURES", f"{len(feats)} features (limit 200)"))
-    elif len(feats) > 100:
-        issues.append(("warning", "MANY_FEATURES", f"{len(feats)} features"))
-    lab = view.where(F.col("retained").isNotNull())
-    counts = {r["retained"]: r["count"] for r in lab.groupBy("retained").count().collect()}
-    n = sum(counts.values())
-    if n < 30:
-        issues.append(("error", "TOO_FEW_ROWS", f"{n} labelled rows (at least 30)"))
-    if len(counts) < 2:
-        issues.append(("error", "ONE_CLASS", "the target has fewer than two classes"))
-    elif min(counts.values()) < 5:
-        issues.append(("error", "SMALL_CLASS", f"smallest class has {min(counts.values())} rows (at least 5)"))
-    issues += [("error", "LEAKAGE", f"{c} is a copy of the target") for c in copies_of(lab, "retained", feats)]
-    width = len(NUMERIC) + 6 * len(DATES)
-    width += sum(r["k"] for r in view.select(*[F.count_distinct(c).alias(c) for c in CATEGORICAL])
-                 .select(sum((F.col(c) for c in CATEGORICAL), F.lit(0)).alias("k")).collect())
-    if width > 5000:
-        issues.append(("error", "TOO_WIDE", f"{width} encoded columns (limit 5000)"))
-    return issues
+    return request_issues(working_view(spark, base_dir), "retained", "classification", NUMERIC + CATEGORICAL + DATES)
 
 
 def training_gates(spark: SparkSession, base_dir: str) -> DataFrame:

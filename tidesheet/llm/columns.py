@@ -40,6 +40,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, f"llm-{name}"))
 
 
+def one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one row per ``key``: the one whose values hash lowest. Only the
+    keys and the rows that share one are shuffled."""
+    several = stored(df.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key"), "repeated-keys")
+    if several.isEmpty():
+        return df
+    same = df[key].eqNullSafe(several["_key"])
+    row = F.struct(*df.columns)
+    one = df.join(several, same, "left_semi").groupBy(F.col(key).alias("_key")).agg(F.min_by(row, F.xxhash64(row)).alias("_row"))
+    return df.join(several, same, "left_anti").unionByName(one.select("_row.*"))
+
+
 def ranges_for(df: DataFrame, rows: int, rows_per_range: int) -> int:
     """How many ranges to cut ``rows`` rows into: enough for every shuffle
     partition, and never more than ``rows_per_range`` rows each."""

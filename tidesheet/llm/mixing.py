@@ -1,12 +1,14 @@
 """Mix sources to target weights, in fixed-length blocks of words.
 
-The texts of a source, one after another, are cut into blocks of a fixed number
-of words. Each output shard draws how many of its blocks come from each source;
-the draws are multinomial given each source's total, so that the totals meet
-the targets exactly up to one block. The k-th block that a source gives is
-looked up through a pseudorandom permutation of its block numbers; after all
-blocks were used once, the next pass follows another permutation. Blocks and
-texts meet in a join on source and block number.
+The texts of a source, in an order that a hash of their keys decides, are cut into
+blocks of a fixed number of words. Each output shard draws how many of its blocks
+come from each source; the draws are multinomial, within what each source still has
+to give. The k-th block that a source gives is looked up through a pseudorandom
+permutation of its block numbers; after all blocks were used once, the next pass
+follows another permutation. The short block at the end of a source comes last in
+each pass, and the last block that a source gives is cut to the words still wanted,
+so every source meets its target to the word. Blocks and texts meet in a join on
+source and block number.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidesheet.llm.columns import ranges_for, stored, words
+from tidesheet.llm.columns import BLANKS, let, ranges_for, spaced_words, stored, words
 
 CHUNK = 10_000
 
@@ -62,6 +64,16 @@ def permuted(i: np.ndarray, n: np.ndarray, seed: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def draw(rng: np.random.Generator, left: np.ndarray, size: int) -> np.ndarray:
+    """How many of ``size`` blocks come from each source: a multinomial draw by what
+    is left of each, drawn again for those that a source no longer has."""
+    drawn = np.zeros_like(left)
+    while short := size - int(drawn.sum()):
+        room = left - drawn
+        drawn += np.minimum(rng.multinomial(short, room / room.sum()), room)
+    return drawn
+
+
 def mix(df: DataFrame, weight: Callable[[int], float] = lambda i: 1 + i % 3, most: int = 3, key: str = "doc_id",
         source: str = "source", text: str = "text", block_words: int = 128, shards: int = 24, seed: int = 42,
         rows_per_range: int = 200_000) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +85,7 @@ def mix(df: DataFrame, weight: Callable[[int], float] = lambda i: 1 + i % 3, mos
 
     No text is taken more than ``most`` times. Null, empty and blank texts have
     size 0 and are never taken; a null source is a source of its own; the
-    choice depends only on keys, sizes and ``seed``. ``key`` should be unique:
+    choice depends only on keys, sizes and ``seed``, not on partitions. ``key`` should be unique:
     rows that share a key and a source share their ``taken``, too. The table of
     sources is held by the driver.
     """
@@ -81,15 +93,18 @@ def mix(df: DataFrame, weight: Callable[[int], float] = lambda i: 1 + i % 3, mos
     sizes = {r[0]: r[1] for r in sized.groupBy(source).agg(F.sum("size")).collect()}
     wanted = targets(sizes, weight, most)
 
-    # where each text starts among the words of its source, range by range
+    # where each text starts among the words of its source, in the order of their hashes;
+    # the leading bits cut that order into ranges
     n = ranges_for(df, sized.count(), rows_per_range)
-    d = sized.select("*", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n)).alias("_range"),
-                     F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("_source"))
+    d = sized.select("*", F.xxhash64(F.lit(seed), key).alias("_hash"),
+                     F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("_source")).withColumn(
+        "_range", F.expr(f"shiftrightunsigned(_hash, 32) * {n}L div {1 << 32}L"))
     sums = d.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("_source", "_range", F.coalesce(F.sum("_words").over(
         before(Window.partitionBy("_source").orderBy("_range"))), F.lit(0)).alias("_before"))
-    own = F.coalesce(F.sum("size").over(before(Window.partitionBy("_source", "_range").orderBy(key))), F.lit(0))
+    in_range = Window.partitionBy("_source", "_range").orderBy(F.expr("shiftrightunsigned(_hash, 1)"), "_hash", key, "size")
+    own = F.coalesce(F.sum("size").over(before(in_range)), F.lit(0))
     placed = d.join(sums, ["_source", "_range"]).withColumn("_start", F.col("_before") + own).where("size > 0")
     L = block_words
     parts = placed.withColumn("block", F.explode(F.expr(f"sequence(_start div {L}, (_start + size - 1) div {L})")))
@@ -97,7 +112,9 @@ def mix(df: DataFrame, weight: Callable[[int], float] = lambda i: 1 + i % 3, mos
         "n_words", F.least("size", (F.col("block") + 1) * L - F.col("_start")) - F.col("from_word"))
 
     slots = _slots(df, sizes, wanted, most, L, shards, seed)
-    pieces = parts.join(slots, ["_source", "block"]).select("shard", "pass", source, "block", key, "from_word", "n_words")
+    inside = F.col("_start") + F.col("from_word") - F.col("block") * L
+    pieces = (parts.join(slots, ["_source", "block"]).withColumn("n_words", F.least("n_words", F.col("_upto") - inside))
+              .where("n_words > 0").select("shard", "pass", source, "block", key, "from_word", "n_words"))
     taken = pieces.groupBy(key, F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("_source")).agg(F.sum("n_words").alias("taken"))
 
     spark = df.sparkSession
@@ -109,26 +126,61 @@ def mix(df: DataFrame, weight: Callable[[int], float] = lambda i: 1 + i % 3, mos
 
 
 def _slots(df: DataFrame, sizes: dict, wanted: dict, most: int, block_words: int, shards: int, seed: int) -> DataFrame:
-    """(``_source``, ``block``, ``pass``, ``shard``) for every block drawn."""
+    """(``_source``, ``block``, ``pass``, ``shard``, ``_upto``) for every block
+    drawn; its first ``_upto`` words are taken."""
     names = sorted((s for s in sizes if sizes[s]), key=lambda s: (s is None, s or ""))
     blocks = np.array([-(-sizes[s] // block_words) for s in names], np.int64)
-    left = np.array([min(most * b, round(wanted[s] / sizes[s] * b)) for s, b in zip(names, blocks)], np.int64)
+    words_left = [min(most * sizes[s], round(wanted[s])) for s in names]
+    passes = [w // sizes[s] for s, w in zip(names, words_left)]
+    rest = [w % sizes[s] for s, w in zip(names, words_left)]
+    left = np.array([p * b - (-r // block_words) for p, b, r in zip(passes, blocks, rest)], np.int64)
+    ends = [(int(n) - 1, r % block_words or block_words) if r else (-1, 0) for n, r in zip(left, rest)]
     rng, total, used, cells = np.random.default_rng(seed), int(left.sum()), np.zeros(len(names), np.int64), []
     for shard in range(shards):
-        size = total * (shard + 1) // shards - total * shard // shards
-        drawn = rng.multivariate_hypergeometric(left, size, method="marginals") if size else used * 0
-        cells += [("" if s is None else f"={s}", i, shard, int(used[i]), int(drawn[i]), int(blocks[i]))
+        drawn = draw(rng, left, total * (shard + 1) // shards - total * shard // shards)
+        cells += [("" if s is None else f"={s}", i, shard, int(used[i]), int(drawn[i]), int(blocks[i]), sizes[s] // block_words, *ends[i])
                   for i, s in enumerate(names) if drawn[i]]
         left, used = left - drawn, used + drawn
 
     @F.pandas_udf("long")
     def permute(i: pd.Series, n: pd.Series, salt: pd.Series) -> pd.Series:
-        return pd.Series(permuted(i.to_numpy(), n.to_numpy(), salt.to_numpy()))
+        i, n, whole = i.to_numpy(copy=True), n.to_numpy(), (i < n).to_numpy()  # the short block keeps its place
+        i[whole] = permuted(i[whole], n[whole], salt.to_numpy()[whole])
+        return pd.Series(i)
 
-    d = df.sparkSession.createDataFrame(cells, "_source string, _id long, shard int, first long, n long, blocks long")
+    d = df.sparkSession.createDataFrame(cells, "_source string, _id long, shard int, first long, n long, blocks long, whole long, "
+                                               "last long, last_words long")
     d = d.withColumn("_from", F.explode(F.expr(f"sequence(first, first + n - 1, {CHUNK}L)")))
     d = d.repartition("_source", "_from").withColumn(
         "_slot", F.explode(F.expr(f"sequence(_from, least(_from + {CHUNK - 1}L, first + n - 1))")))
     d = d.withColumn("pass", F.expr("cast(_slot div blocks as int)"))
     salt = F.lit(seed) * 1_000_003 + F.col("_id") * 101 + F.col("pass")
-    return d.select("_source", permute(F.col("_slot") % F.col("blocks"), "blocks", salt).alias("block"), "pass", "shard")
+    upto = F.when(F.col("_slot") == F.col("last"), F.col("last_words")).otherwise(block_words)
+    return d.select("_source", permute(F.col("_slot") % F.col("blocks"), "whole", salt).alias("block"), "pass", "shard", upto.alias("_upto"))
+
+
+def mixed_texts(df: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``df`` that make up the mixture, with all their columns. Each pass
+    over a source gives a row once if it takes the whole text, and else one row for
+    each unbroken stretch that it takes, cut from the text as it stands.
+
+    ``options`` go to ``mix``. ``key`` must be unique. Null, empty and blank texts
+    are never taken; an empty table stays empty.
+    """
+    texts, pieces = mix(df, key=key, text=text, **options)
+    piece = F.struct("from_word", (F.col("from_word") + F.col("n_words")).alias("to_word"))
+    taken = pieces.groupBy(F.col(key).alias("_key"), "pass").agg(
+        F.sum("n_words").alias("_taken"), F.sort_array(F.collect_list(piece)).alias("_pieces"))
+    taken = taken.join(texts.select(F.col(key).alias("_key"), F.col("size").alias("_size")), "_key")
+    near = lambda i: F.get("_pieces", i)
+    first = F.filter("_pieces", lambda p, i: F.coalesce(near(i - 1)["to_word"] != p["from_word"], F.lit(True)))
+    last = F.filter("_pieces", lambda p, i: F.coalesce(near(i + 1)["from_word"] != p["to_word"], F.lit(True)))
+    stretches = F.zip_with(first, last, lambda a, b: F.struct(a["from_word"].cast("int").alias("at"), (b["to_word"] - a["from_word"]).cast("int").alias("n")))
+    taken = taken.select("_key", (F.col("_taken") == F.col("_size")).alias("_whole"), stretches.alias("_stretches"))
+    # the row's own columns stay in a struct, so none of them can clash
+    rows = df.select(F.col(key).alias("_key"), F.struct(*df.columns).alias("_row")).join(taken, "_key")
+    own = F.col("_row")[text]
+    cut = let(spaced_words(own), lambda w: F.transform(
+        "_stretches", lambda s: F.btrim(F.array_join(F.slice(w, s["at"] + 1, s["n"]), ""), F.lit(BLANKS))))
+    rows = rows.select("_row", F.explode(F.when(F.col("_whole"), F.array(own)).otherwise(cut)).alias("_text"))
+    return rows.select(*[F.col("_text").alias(c) if c == text else F.col("_row")[c].alias(c) for c in df.columns])

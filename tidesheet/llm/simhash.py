@@ -97,6 +97,7 @@ def allocate(sample: np.ndarray, total: int, distance: int) -> list[tuple[int, l
     cheapest allocation over 1 to ``distance`` + 1 partitions, where a cost is
     the number of probes plus the candidates expected among ``total``
     fingerprints."""
+    sample, total = sample if len(sample) else np.zeros(1, np.uint64), max(total, 1)
     best: tuple[float, list] = (float("inf"), [])
     scale = (total / max(len(sample), 1)) ** 2 / 2
     for parts in range(1, distance + 2):

@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, matched by a sort-merge range join.
 
 A host is keyed by its labels in reverse (``www.example.org`` becomes
-``org,example,www,``), so a host and all its subdomains form one interval of
-the sorted keys. URLs and rules are cut into the same key ranges; a rule goes to
+``org/example/www/``), so a host and all its subdomains form one interval of
+the sorted keys (no host can hold a slash). URLs and rules are cut into the same key ranges; a rule goes to
 every range that its interval touches. In each range one sweep over the sorted
 hosts keeps a stack of the rule hosts that enclose the current one, each with
 its path prefixes in sorted order. Among all rules on the stack that fit, the
@@ -39,7 +39,7 @@ def path_of(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 class PathRules:
@@ -104,8 +104,10 @@ def judge_urls(df: DataFrame, rules: DataFrame, key: str = "page_id", url: str =
         "_at", F.concat("host_key", F.hex(F.xxhash64("path", "_key"))))
     rows = u.count()
     n = ranges_for(df, rows, rows_per_range)
-    some = u.select("_at").sample(min(1.0, 40 * n / max(rows, 1)), 42).toPandas()["_at"].sort_values().to_numpy()
-    cuts = np.unique(some[np.linspace(0, len(some) - 1, n + 1)[1:-1].astype(int)]) if len(some) else np.array([], object)
+    # Spark sorts a sample of the keys into ranges; only where each range starts comes to the driver
+    some = u.select("_at").sample(min(1.0, 40 * n / max(rows, 1)), 42).repartitionByRange(n, "_at")
+    starts = some.groupBy(F.spark_partition_id()).agg(F.min("_at").alias("_at"))
+    cuts = np.array(sorted(r["_at"] for r in starts.select("_at").collect())[1:], object)
 
     @F.pandas_udf("int")
     def range_of(at: pd.Series) -> pd.Series:

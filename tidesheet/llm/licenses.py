@@ -8,7 +8,8 @@ functions are used.
 
 Notices such as "This project is licensed under the MIT License - see LICENSE",
 "Released under MIT" and "SPDX-License-Identifier: MIT" are brought to one
-wording first, so the table needs only the names of each licence.
+wording first, so the table needs only the names of each licence. A notice that
+offers or joins several licences ("MIT OR Apache-2.0") counts for each of them.
 """
 
 from __future__ import annotations
@@ -85,6 +86,19 @@ NAMES = license_names()
 GRANTS = {f"{f}-{v}-or-later": (f"{f}-{v}-grant".lower() if (f, v) != ("GPL", "3.0") else "gpl-free", gnu_grant(f, v.removesuffix(".0")))
           for f, v in GNU_VERSIONS}
 
+# The first lines of the licences' own texts.
+TITLES = {
+    "GPL-2.0-only": ("GNU General Public License Version 2, June 1991",),
+    "GPL-3.0-only": ("GNU General Public License Version 3, 29 June 2007",),
+    "LGPL-2.0-only": ("GNU Library General Public License Version 2, June 1991",),
+    "LGPL-2.1-only": ("GNU Lesser General Public License Version 2.1, February 1999",),
+    "LGPL-3.0-only": ("GNU Lesser General Public License Version 3, 29 June 2007",),
+    "AGPL-3.0-only": ("GNU Affero General Public License Version 3, 19 November 2007",),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004",),
+    "MPL-2.0": ("Mozilla Public License Version 2.0",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0",),
+}
+
 # Known licence sentences by identifier, each in one or more wordings.
 SENTENCES = {
     "all-rights-reserved": "All rights reserved.",
@@ -92,9 +106,9 @@ SENTENCES = {
     "apache-2-compliance": "you may not use this file except in compliance with the License.",
     "bsd-conditions": "Redistribution and use in source and binary forms, with or without modification, "
                       "are permitted provided that the following conditions are met:",
-    "bsd-endorse": tuple(f"Neither the name of {who} nor the names of its contributors may be used to endorse "
-                         "or promote products derived from this software without specific prior written permission."
-                         for who in ("the copyright holder", "the copyright holders", "the author", "the organization")),
+    "bsd-endorse": tuple(f"{who} may be used to endorse or promote products derived from this software without specific prior "
+                         "written permission."
+                         for who in ("Neither the name of the holder nor the names of its contributors", "The name of the holder not")),
     "isc-grant": tuple(f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby "
                        "granted, provided that the above copyright notice and this permission notice appear in all copies."
                        for both in ("and/or", "and")),
@@ -111,7 +125,7 @@ SENTENCES = {
                    "which is available at",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 } | dict(GRANTS.values()) | {
-    NOTICES.get(k, k.lower()): tuple(f"Licensed under {n}." for n in names) for k, names in NAMES.items()}
+    NOTICES.get(k, k.lower()): (*(f"Licensed under {n}." for n in names), *TITLES.get(k, ())) for k, names in NAMES.items()}
 
 # (licence, sentences in order, sentence that rules it out if there is one).
 RULES = (
@@ -129,26 +143,54 @@ RULES = (
     ("all-rights-reserved", ("all-rights-reserved",)),
 )
 
-OPENINGS = ("license", "released", "distributed", "published", "available", "provided")  # words that begin a notice
-NOTICE = (r"^(?:(?:(?:this|the|all|our|text|code|content) (?:[\p{L}\p{N}]+ ){0,5}?(?:is|are) )?(?:licensed|released|distributed|published|available|"
-          r"made available|provided) under (?:the )?(?:terms of )?(?:the |an? )?|(?:spdx license identifier|license) )"
-          r"(.+?)(?: license)?(?: see .*)?$")
+# A text with none of these, nor a word of each known sentence, holds no notice.
+OPENINGS = ("license", "released", "distributed", "published", "available", "provided", "is under ", "are under ")
+EXPRESSION = r"^\W*([\w.+-]+(?: (?:OR|AND) [\w.+-]+)+)\W*$"  # "MIT OR Apache-2.0" on a line of its own
+NOTICE = (r"^(?:(?:(?:this|the|all|our|text|code|content) (?:[\p{L}\p{N}]+ ){0,5}?(?:is|are) (?:dual )?)?(?:licensed|released|distributed|published|"
+          r"available|made available|provided) under |(?:this|the|all|our|text|code|content) (?:[\p{L}\p{N}]+ ){0,5}?(?:is|are) under |"
+          r"(?:spdx license identifier|license) )(?:either (?:of )?)?(?:the )?(?:terms of )?(?:the |an? )?"
+          r"(.+?)(?: license)?(?: at your option)?(?: see .*)?$")
+HOLDERS = r"^(?:\d )?neither the names? of .+? n?or the names of (?:its|their|any|other|the|\s)+ ?contributors "
+HOLDER = r"^(?:\d )?the names? of (?:(?!may ).)+ may not be used to endorse "
+FIRST_WORDS = sorted({"".join(c if c.isalnum() else " " for c in n).split()[0].lower() for names in NAMES.values() for n in names})
+ANOTHER = rf" (?:or|and) (?:the |an? )?(?=(?:{'|'.join(FIRST_WORDS)})\b)"
+# Words in known sentences that begin with a capital though no sentence begins there.
+CAPITALS = sorted({w for ws in SENTENCES.values() for s in ([ws] if isinstance(ws, str) else ws)
+                   for w in "".join(c if c.isalpha() else " " for c in s).split()[1:] if w[0].isupper()} | {"GENERAL", "PUBLIC", "LICENSE", "Licence"})
+COMPANY = r"(?<=\b(?:Inc|Corp|Ltd|Co)\.)"
+JOINED = (r"(?:(?<=[^\n]{20})(?:(?<![.!?;:])|" + COMPANY + r"(?=\s+[a-z]))|(?<=\b(?i:licen[sc]e))|(?<=\b(?:of|the|an?|by|under|to|and|or|for|in|this)))"
+          r"\r?\n(?:--|[ \t#*/;%>|])*(?=[a-z(\"“'‘]|(?:" + "|".join(CAPITALS) + r")\b)(?!Licen[sc]e:)"
+          r"|(?<=\b(?:of|the|under))[ \t]*\r?\n(?:--|[ \t#*/;%>|])*(?=\S)"
+          r"|(?<=[Nn]either the names? of [^;:]{0,100})\s*\r?\n(?:--|[ \t#*/;%>|])*")
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case words; notices that name a licence begin with "licensed under"
-    and end with its name."""
-    plain = F.replace(F.replace(F.lower(sentence), F.lit("licence"), F.lit("license")), F.lit("+"), F.lit(" plus "))
-    return F.regexp_replace(F.btrim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), NOTICE, "licensed under $1")
+    """Lower-case words; notices that name a licence begin with "licensed under" and
+    end with its name, and the holder whose name must not be used is "the holder"."""
+    named = F.regexp_replace(sentence, EXPRESSION, "License: $1")
+    plain = F.replace(F.replace(F.lower(named), F.lit("licence"), F.lit("license")), F.lit("+"), F.lit(" plus "))
+    bare = F.btrim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    bare = F.regexp_replace(bare, HOLDERS, "neither the name of the holder nor the names of its contributors ")
+    return F.regexp_replace(F.regexp_replace(bare, HOLDER, "the name of the holder not may be used to endorse "), NOTICE, "licensed under $1")
+
+
+def named_apart(sentence: Column) -> Column:
+    """The normalised sentence and, if it is a notice that names several licences, a
+    notice for each."""
+    parts = F.transform(F.split(F.substring(sentence, len("licensed under ") + 1, 1 << 20), ANOTHER),
+                        lambda p: F.concat(F.lit("licensed under "), F.regexp_replace(p, " license$", "")))
+    return F.when(F.startswith(sentence, F.lit("licensed under ")) & sentence.rlike(ANOTHER), F.array_distinct(F.concat(F.array(sentence), parts))
+                  ).otherwise(F.array(sentence))
 
 
 def sentences(text: Column) -> Column:
-    """Sentences end at a line break or at ``.!?;:`` before a blank. A line of
-    30 characters or more without such an end goes on in the next line if that
-    begins in lower case or with a word of a licence's name. "License:", "v." and
-    the like do not end a sentence."""
-    unwrapped = F.regexp_replace(text, r"(?<=[^\n]{30})(?<![.!?;:])\r?\n[ \t#*/]*(?=[a-z(]|(?:General|Public|License|Licence|Foundation)\b)", " ")
-    return F.split(unwrapped, r"(?<=[.!?;:])(?<!Foundation;|Identifier:|License:|Licence:|\bv\.)\s+|\n")
+    """Sentences end at a line break or at ``.!?;:`` before a blank. A sentence goes
+    on in the next line after a word such as "of" or "the", and after a line of 20
+    characters or more without such an end if the next begins in lower case, with a
+    quote or with a word that known sentences write with a capital. "License:",
+    "v.", "Inc." before lower case and the like do not end a sentence."""
+    return F.split(F.regexp_replace(text, JOINED, " "),
+                   r"(?<=[.!?;:])(?<!Foundation;|Identifier:|License:|Licence:|\bv\.)(?!" + COMPANY + r"\s+[a-z])\s+|\n")
 
 
 def anchors(known: list[str]) -> list[str]:
@@ -175,9 +217,9 @@ def scan_licenses(df: DataFrame, known: dict[str, str | tuple[str, ...]] = SENTE
     table = spark.createDataFrame(wordings, "id string, sentence string").select("id", normalised(F.col("sentence")).alias("sentence")).distinct()
     low = F.replace(F.lower(F.col(text)), F.lit("licence"), F.lit("license"))
     telling = [*OPENINGS, *anchors([w for _, w in wordings if not w.startswith("Licensed under ")])]
-    likely = df.where(reduce(lambda a, b: a | b, [F.contains(low, F.lit(w)) for w in telling]))
+    likely = df.where(reduce(lambda a, b: a | b, [F.contains(low, F.lit(w)) for w in telling]) | F.col(text).rlike(" (?:OR|AND) "))
     found = (likely.select(key, F.posexplode(sentences(F.col(text))).alias("at", "sentence"))
-             .withColumn("sentence", normalised(F.col("sentence"))).join(F.broadcast(table), "sentence")
+             .select(key, "at", F.explode(named_apart(normalised(F.col("sentence")))).alias("sentence")).join(F.broadcast(table), "sentence")
              .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("found")))
     ids = F.transform("found", lambda s: s["id"])
     line = F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))

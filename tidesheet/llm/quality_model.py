@@ -2,15 +2,17 @@
 
 One classifier sees the words and the make-up of the text, the other only the
 metadata of the document and its page. Both start from labelled documents. In
-each round either one labels those documents of an unlabelled pool that it is
-most sure of, and the other learns from them. Each view's logit is then
+each round both score all unlabelled documents, and either one passes those that
+it is most sure of to the other to learn from. Each view's logit is then
 calibrated on labelled documents kept out of the training, and the views are
 combined as independent evidence to score all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -18,12 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidesheet.llm.columns import stored
 from tidesheet.llm.linear import Ftrl, some_rows
 
 WORDS = 1 << 18
 SHAPES = 64
 PUNCTUATION = b".,;:!?\"'()[]"
 SYMBOLS = b"#*$%&|<>!"
+ASCII = re.compile(r"[\x00-\x7f]+")
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -34,7 +38,9 @@ def text_features(text: str | None) -> np.ndarray:
     w = plain.split()
     n = max(len(w), 1)
     different = set(w)
-    capitals = sum(map(str.isupper, text or "")) if len(raw) < 200 else len(raw) - len(raw.translate(None, bytes(range(65, 91))))
+    capitals = len(raw) - len(raw.translate(None, bytes(range(65, 91))))
+    if text and not text.isascii():
+        capitals += sum(map(str.isupper, ASCII.sub("", text)))
     shape = [8 * min((len(raw) - len(raw.translate(None, SYMBOLS))) / n, 0.99), 2 * min(capitals / n, 3.5),
              8 * min(len(different) / n, 0.99), min(len(plain) / n, 15) / 2, min(np.log2(n), 15) / 2]
     steps = [WORDS + 8 * i + int(s) for i, s in enumerate(shape)]
@@ -61,25 +67,30 @@ def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.0), float(w[1])
 
 
-def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int, sure: float) -> list[tuple[np.ndarray, float, float]]:
-    """(weights, slope, offset) of each view. ``labels`` is 0 or 1, or -1 for the
-    unlabelled pool. After each round a view labels those documents of the pool
-    for the other whose calibrated probability of either label is ``sure``."""
-    labelled, pool = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
-    kept_out, training = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    lessons = [{int(i): int(labels[i]) for i in training} for _ in views]
+Lesson = tuple[np.ndarray, int]  # features and label
+View = tuple[np.ndarray, float, float]  # weights, and slope and offset of the calibration
+
+
+def co_train(views: list[list[np.ndarray]], labels: np.ndarray, rounds: int,
+             surest: Callable[[list[View]], list[list[Lesson]]]) -> list[View]:
+    """Both views, trained on labelled rows. After each round ``surest`` gives, for
+    each view, what the other one is most sure of among the unlabelled rows. Every
+    fourth row is kept out for the calibration."""
+    kept_out = np.arange(len(labels)) % 4 == 0
+    own = [[(r, int(y)) for r, y, out in zip(rows, labels, kept_out) if not out] for rows in views]
+    lessons = own
     models = [Ftrl(WORDS + SHAPES, 2, rate=0.05, l1=2.0, l2=1.0) for _ in views]
     for nth in range(rounds + 1):
         learned = []
         for model, rows, lesson in zip(models, views, lessons):
             for _ in range(1 if nth else 3):
-                for i in sorted(lesson):
-                    model.learn(rows[i], np.ones(len(rows[i])), lesson[i])
+                for i in np.random.default_rng(nth).permutation(len(lesson)):
+                    at, label = lesson[i]
+                    model.learn(at, np.ones(len(at)), label)
             weights = np.diff(model.weights(), axis=1)[:, 0].astype(np.float32)
-            learned.append((weights, *_calibration(_logits(weights, [rows[i] for i in kept_out]), labels[kept_out])))
-        for v, (weights, slope, offset) in enumerate(learned):
-            p = 1 / (1 + np.exp(-np.clip(slope * _logits(weights, [views[v][i] for i in pool]) + offset, -30, 30)))
-            lessons[1 - v] |= {int(i): int(x > 0.5) for i, x in zip(pool, p) if max(x, 1 - x) >= sure}
+            learned.append((weights, *_calibration(_logits(weights, [r for r, out in zip(rows, kept_out) if out]), labels[kept_out])))
+        if nth < rounds:
+            lessons = [mine + more for mine, more in zip(own, surest(learned))]
     return learned
 
 
@@ -92,7 +103,9 @@ def score_quality(df: DataFrame, labels: DataFrame, meta: DataFrame, key: str =
 
     ``labels`` has ``key`` and ``good`` (0 or 1, null rows ignored); ``meta`` adds
     string columns by ``key``, one row each. The classifiers learn from about
-    ``sample_rows`` documents of each label and of the unlabelled ones; all
+    ``sample_rows`` labelled documents of each kind. In each of ``rounds`` rounds they
+    score all unlabelled documents, and each learns from the ``sample_rows`` / 4 of
+    either label of which the other is surest, at a probability of ``sure`` or more. All
     documents are scored by their whole text. Null and empty texts are scored by
     their length and metadata, null metadata is a value of its own, and without
     labels of both kinds every score is one half. Labels should have one row per
@@ -105,39 +118,60 @@ def score_quality(df: DataFrame, labels: DataFrame, meta: DataFrame, key: str =
     described = narrow.select(key, F.concat_ws("\n", *map(entry, (*own_meta, *extra))).alias("meta"))
     marks = labels.where("good is not null").groupBy(key).agg(F.min("good").cast("int").alias("good"))
     marked = described.join(marks, key, "left").withColumn("good", F.coalesce("good", F.lit(-1)))
-    some = F.broadcast(some_rows(marked, key, sample_rows, "good").dropDuplicates([key]))
+    marked = stored(marked.dropDuplicates([key]).withColumnRenamed(key, "key"), "described")
+    docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield b.assign(words=[text_features(t) for t in b["text"]]).drop(columns="text")
 
-    rows = (df.select(key, F.col(text).alias("text")).join(some, key).withColumnRenamed(key, "key")
-            .select("key", "text", "meta", "good")
-            .mapInPandas(featured, f"key {kind}, meta string, good int, words array<int>").toPandas())
-    rows = rows.sort_values("key", key=lambda k: pd.util.hash_array(k.to_numpy()), kind="stable")
+    def fetch(some: DataFrame) -> pd.DataFrame:
+        """Features of a bounded number of documents, in an order of their keys' hashes."""
+        rows = (docs.join(F.broadcast(some), "key").select("key", "text", "meta", "good", "view")
+                .mapInPandas(featured, f"key {kind}, meta string, good int, view int, words array<int>").toPandas())
+        rows = rows.sort_values("key", key=lambda k: pd.util.hash_array(k.to_numpy()), kind="stable").drop_duplicates(["key", "view"])
+        return rows.assign(words=[np.asarray(w, int) for w in rows["words"]], meta=[meta_features(m) for m in rows["meta"]])
+
+    def logits(learned: list[View]) -> DataFrame:
+        """``marked`` with the calibrated logits of both views, for each row of ``df``."""
+        (by_text, a, b), (by_meta, c, d) = learned
+
+        def text_logits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for x in batches:
+                yield pd.DataFrame({"key": x["key"], "text_logit": a * _logits(by_text, [text_features(t) for t in x["text"]]) + b})
+
+        @F.pandas_udf("double")
+        def meta_logit(m: pd.Series) -> pd.Series:
+            seen = {x: c * float(by_meta[meta_features(x)].sum()) + d for x in m.unique()}
+            return m.map(seen).astype(float)
+
+        return (docs.mapInPandas(text_logits, f"key {kind}, text_logit double").join(marked, "key")
+                .withColumn("meta_logit", meta_logit("meta")))
+
+    def surest(learned: list[View]) -> list[list[Lesson]]:
+        scored = stored(logits(learned).where("good < 0").select("key", "meta", "text_logit", "meta_logit"), "unlabelled")
+        least, picks = float(np.log(sure / (1 - sure))), []
+        for view, by in enumerate(("meta_logit", "text_logit")):  # each learns from the other
+            for label, x in enumerate((-F.col(by), F.col(by))):
+                best = scored.where(x >= least).orderBy(x.desc(), F.xxhash64("key"), "key").limit(sample_rows // 4)
+                picks.append(best.select("key", "meta", F.lit(label).alias("good"), F.lit(view).alias("view")))
+        found = fetch(stored(reduce(DataFrame.unionByName, picks), "surest"))
+        return [[(at, y) for at, y in zip(part[c], part["good"])] for view, c in enumerate(("words", "meta"))
+                for part in [found[found["view"] == view]]]
+
+    rows = fetch(some_rows(marked.where("good >= 0"), "key", sample_rows, "good").withColumn("view", F.lit(0)))
     good = rows["good"].to_numpy()
     if {0, 1} <= set(good):
-        views = [[np.asarray(w, int) for w in rows["words"]], [meta_features(m) for m in rows["meta"]]]
         # the sample holds as many good as bad ones; the offset puts back their shares among all labels
         counts = dict(marks.groupBy("good").count().collect())
-        shift = np.log(counts[1] / counts[0]) - np.log((good == 1).sum() / (good == 0).sum())
-        (by_text, a, b), (by_meta, c, d) = co_train(views, good, rounds, sure)
         prior = np.log((good == 1).sum() / (good == 0).sum())
+        shift = np.log(counts[1] / counts[0]) - prior
+        learned = co_train([list(rows["words"]), list(rows["meta"])], good, rounds, surest)
     else:
-        by_text = by_meta = np.zeros(WORDS + SHAPES, np.float32)
-        a = b = c = d = shift = prior = 0.0
-
-    def text_logits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for x in batches:
-            yield pd.DataFrame({"key": x["key"], "text_logit": a * _logits(by_text, [text_features(t) for t in x["text"]]) + b})
-
-    @F.pandas_udf("double")
-    def meta_logit(m: pd.Series) -> pd.Series:
-        seen = {x: c * float(by_meta[meta_features(x)].sum()) + d for x in m.unique()}
-        return m.map(seen).astype(float)
+        learned = [(np.zeros(WORDS + SHAPES, np.float32), 0.0, 0.0)] * 2
+        shift = prior = 0.0
 
-    scored = (df.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(text_logits, f"key {kind}, text_logit double")
-              .withColumnRenamed("key", key).join(described.dropDuplicates([key]), key).withColumn("meta_logit", meta_logit("meta")))
+    scored = logits(learned).withColumnRenamed("key", key)
     both = F.col("text_logit") + F.col("meta_logit") - float(prior) + float(shift)
     return scored.withColumn("score", 1 / (1 + F.exp(-both))).select(
         key, "score", (F.col("score") >= 0.5).alias("kept"), "text_logit", "meta_logit")

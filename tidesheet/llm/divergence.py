@@ -136,12 +136,12 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     counts = stored(count_terms(docs), "term-counts")
     common = stored(counts.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"))
                     .where(F.col("docs") >= min_docs).drop("docs"), "common-terms")
-    langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("uses"))
+    langs = common.groupBy("lang").agg(F.count("*").alias("terms"), (F.sum("total") + SMOOTHING * F.count("*")).alias("lang_size"))
     used = stored(counts.drop("docs").join(common, ["lang", "term"]), "common-counts")
     size = F.coalesce("uses", F.lit(0)) + SMOOTHING * F.coalesce("terms", F.lit(0))
-    groups = (counts.where("term = ''").select("lang", "source").join(langs.drop("uses"), "lang", "left")
+    groups = (counts.where("term = ''").select("lang", "source").join(langs, "lang", "left")
               .join(used.groupBy("lang", "source").agg(F.sum("n").alias("uses")), ["lang", "source"], "left")
-              .select("lang", "source", size.cast("long").alias("size")))
+              .select("lang", "source", size.cast("long").alias("size"), "lang_size"))
     groups = stored(groups, "source-sizes")
 
     blocks = common.count() // TERMS_PER_BLOCK + 1
@@ -153,7 +153,6 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
 
     more = (used.where("n > 0").join(groups, ["lang", "source"])
-            .join(langs.select("lang", (F.col("uses") + SMOOTHING * F.col("terms")).alias("lang_size")), "lang")
             .select("lang", "source", F.col("term").alias("item"), (_share("n", "size") - _share("total", "lang_size")).alias("value"))
             .where("value > 0"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank")

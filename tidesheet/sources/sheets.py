@@ -31,7 +31,7 @@ from tidesheet.functions import (
     parse_flag,
     parse_yes_no,
 )
-from tidesheet.sources.workspace import input_key, metadata_table_root, read_latest, read_table, write_version
+from tidesheet.sources.workspace import input_key, metadata_table_root, new_table_path, read_latest, read_table, write_table, write_version
 
 
 def _schema(spec: str) -> StructType:
@@ -263,6 +263,11 @@ def type_sheet_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
             c = F.coalesce(parse_date(c), c.try_cast("timestamp_ntz"))
         elif not isinstance(f.dataType, StringType):
             c = parse_decimal(c).cast(f.dataType) if isinstance(f.dataType, DoubleType) else \
-                F.when(parse_decimal(c) == F.floor(parse_decimal(c)), parse_decimal(c)).cast(f.dataType)
+                F.coalesce(c.try_cast(f.dataType), F.when(parse_decimal(c) == F.floor(parse_decimal(c)), parse_decimal(c)).cast(f.dataType))
         cols.append(c.alias(f.name))
     return TYPERS[table](text.select(*cols)) if table in TYPERS else text.select(*cols)
+
+
+def load_sheet_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Type a CSV upload of a known sheet and store it as a new table of the workspace."""
+    return write_table(type_sheet_csv(spark, path, table), new_table_path(spark, f"upload-{table}"))

@@ -151,6 +151,15 @@ def test_mixture_meets_its_targets(spark, none):
     assert mix(none)[0].count() == mix(none)[1].count() == 0
 
 
+def test_drawn_blocks_are_not_broadcast(spark):
+    """Their number grows with the words, so no process may have to hold them all."""
+    df = spark.createDataFrame([(i, "w " * 300, f"s{i % 3}") for i in range(60)], "doc_id long, text string, source string")
+    pieces = mix(df)[1]
+    assert pieces.count() > 60
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[_source#\d+, block#", plan) and not re.search(r"BroadcastHashJoin \[_source#\d+, block#", plan)
+
+
 def test_small_sources_and_other_partitions(spark):
     """Sources far below a block meet their targets, and no setting changes the choice."""
     rows = [(i, "w " * 10, f"s{i % 3}") for i in range(15)] + [(i, "w " * (i % 900), "t") for i in range(100, 400)]

@@ -1,10 +1,12 @@
 """Feature preparation of the models on small tables with rare and new values."""
 
+from threading import Barrier
+
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tidesheet.ml.features import INFREQUENT, resolve_roles
-from tidesheet.ml.train import learn_features
+from tidesheet.ml.train import cross_validate, learn_features
 from tidesheet.plans import models
 
 
@@ -45,3 +47,20 @@ def test_input_schema_names_what_training_saw(spark, sf_small):
     assert rows["hours_contributed"]["min_value"] <= rows["hours_contributed"]["max_value"]
     warned = models.score_volunteers_batch(spark, sf_small).where("size(warnings) > 0").collect()
     assert all("unseen category" in w for r in warned for w in r["warnings"])
+
+
+def test_candidates_are_validated_side_by_side(spark):
+    df = spark.range(6).select(F.col("id").cast("double").alias("label"), (F.col("id") % 2).cast("int").alias("fold"))
+    both = Barrier(2, timeout=60)
+
+    def fit(name, train, plan):
+        if name == "broken":
+            raise ValueError(name)
+        both.wait()  # passes only while the other fold is being fitted
+        return plan + train.count()
+
+    board = cross_validate(df, ("sum", "broken"), lambda train: train.agg(F.sum("label")).first()[0], fit,
+                           lambda model, held: (model, held), lambda found: found[0] + 100 * found[1].count(), 2)
+    assert board == [
+        {"model_name": "sum", "fold_count": 2, "mean": 310.5, "std": 1.5, "min": 309.0, "max": 312.0, "status": "ok"},
+        {"model_name": "broken", "fold_count": 2, "mean": None, "std": None, "min": None, "max": None, "status": "failed"}]

@@ -333,6 +333,15 @@ def test_leaks_in_many_copies(spark, replaced, numbered):
     assert got == {(i, 1) for i in range(200, 300)}
 
 
+def test_latent_space_covers_all_texts(spark):
+    """One long text among thousands decides the only direction that is kept."""
+    common, rare = [f"a{c}" for c in "bcdefghijklm"], "bb cc dd ee ff gg"  # made-up words
+    rows = [(i, " ".join(f"{i} {w} {w} {w} {w} {w}" for w in common)) for i in range(3000)] + [(3083, f"{rare} " * 100)]
+    bench = spark.createDataFrame([(1, " ".join(common)), (2, rare)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench, rank=1)
+    assert {(r.doc_id, r.item_id) for r in found.where("item_id = 2").collect()} == {(3083, 2)}
+
+
 def test_text_scores(docs, none):
     learn = F.col("doc_id") % 3 != 0
     seen = Counter(w for i, t in enumerate(TEXTS) if i % 3 for w in [*split((t or "").lower()), ""])

@@ -64,3 +64,21 @@ def test_candidates_are_validated_side_by_side(spark):
     assert board == [
         {"model_name": "sum", "fold_count": 2, "mean": 310.5, "std": 1.5, "min": 309.0, "max": 312.0, "status": "ok"},
         {"model_name": "broken", "fold_count": 2, "mean": None, "std": None, "min": None, "max": None, "status": "failed"}]
+
+
+def test_forests_are_fitted_in_full_tasks(spark):
+    """Few rows in many partitions are fitted in one task; many rows keep several."""
+    from tidesheet.ml.train import ROWS_PER_TASK, in_full_tasks
+    few, many = spark.range(0, 100, 1, 40), spark.range(0, 3 * ROWS_PER_TASK, 1, 40)
+    assert [in_full_tasks(df).rdd.getNumPartitions() for df in (few, many)] == [1, 3]
+    assert in_full_tasks(few).count() == 100 and in_full_tasks(few.limit(0)).count() == 0
+
+
+def test_inspection_cuts_large_files(spark, monkeypatch):
+    """One large partition is inspected in several tasks, with the same result."""
+    from tidesheet.sources import inspect
+    df = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('note ', id % 300) AS note", "if(id % 3 = 0, null, 'yes') AS flag")
+    before = inspect.inspect_columns(df).collect()
+    monkeypatch.setattr(inspect, "ROWS_PER_TASK", 100)
+    assert inspect.in_small_tasks(df, 1000).rdd.getNumPartitions() == 10
+    assert inspect.inspect_columns(df).collect() == before

@@ -34,6 +34,7 @@ from tidesheet.sources.workspace import metadata_table_root, read_latest, write_
 
 FLAG_WORDS = ("true", "false", "yes", "no", "1", "0", "t", "f")
 SAMPLES = 5
+ROWS_PER_TASK = 100_000  # whose different values a task holds at once
 
 INSPECTION_SCHEMA = ("column_name string, position int, row_count bigint, missing_count bigint, "
                      "distinct_count bigint, nullable boolean, inferred_type string, samples array<string>")
@@ -59,6 +60,13 @@ def infer_type(dtype, non_null: int, distinct: int, not_flag: int, not_digits: i
     return "text"
 
 
+def in_small_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in enough partitions that its files, however large, do not decide how
+    many values a task gathers. Equal rows stay together."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    return df if df.rdd.getNumPartitions() >= tasks else df.repartition(tasks, F.xxhash64(*df.columns))
+
+
 def inspect_columns(df: DataFrame) -> DataFrame:
     """One row per column: counts, nullability, samples, semantic type.
 
@@ -68,7 +76,7 @@ def inspect_columns(df: DataFrame) -> DataFrame:
     """
     cols = df.columns
     n = df.count()
-    vc = value_counts(df, cols).persist()
+    vc = value_counts(in_small_tasks(df, n), cols).persist()
     v = F.col("value")
     k = F.col("count")
     stats = {r["column_name"]: r for r in vc.groupBy("column_name").agg(

@@ -82,3 +82,18 @@ def test_inspection_cuts_large_files(spark, monkeypatch):
     monkeypatch.setattr(inspect, "ROWS_PER_TASK", 100)
     assert inspect.in_small_tasks(df, 1000).rdd.getNumPartitions() == 10
     assert inspect.inspect_columns(df).collect() == before
+
+
+def test_fits_side_by_side_take_few_tasks(spark):
+    """Every candidate sees all rows of the other folds, in no more tasks than they fill."""
+    from tidesheet.ml.train import cross_validate
+
+    df = spark.range(600).selectExpr("id", "int(id % 3) AS fold").repartition(16)
+    seen = []
+
+    def fit(name, train, plan):
+        seen.append((name, train.rdd.getNumPartitions(), train.count(), plan))
+
+    board = cross_validate(df, ("a", "b"), lambda train: train.count(), fit, lambda model, held: held, lambda held: held.count(), 3)
+    assert sorted(seen) == [("a", 1, 400, 400)] * 3 + [("b", 1, 400, 400)] * 3
+    assert [(r["mean"], r["status"]) for r in board] == [(200, "ok")] * 2
